@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorkit.functions.hashing import seeded_vector
+from factorkit.operators.split import TRAIN_CTE_SQL
 
 
 def distinct_ids(train: DataFrame, column: str) -> DataFrame:
@@ -64,7 +65,7 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos") -> DataFra
     local = ranged.select(
         "*",
         F.shiftright(mid, 33).alias("_part"),
-        F.bitwise_and(mid, F.lit((1 << 33) - 1)).alias("_idx"),
+        mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_idx"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -99,3 +100,45 @@ def histories(train: DataFrame, side: str, seed: int = 42, rank: int = 15) -> Da
     return grouped.select(
         own, seeded_vector(seed, side, F.col(own), rank).alias("factors"), "n", "history"
     )
+
+
+def _seeded_sql(side: str, id_sql: str, rank: int = 15, seed: int = 42) -> str:
+    return (
+        f"list_transform(range({rank}), lambda j: CAST(CAST('0x' || substr(md5(concat_ws(':', {seed}, "
+        f"'{side}', {id_sql}, j)), 1, 8) AS BIGINT) AS DOUBLE) / 4294967296.0)"
+    )
+
+
+# Reference SQL: the distinct users and items of the training rows.
+_WITH_SPLIT = "WITH " + TRAIN_CTE_SQL
+
+DISTINCT_USERS_SQL = _WITH_SPLIT + "SELECT DISTINCT user_id FROM train"
+DISTINCT_ITEMS_SQL = _WITH_SPLIT + "SELECT DISTINCT item_id FROM train"
+
+# Reference SQL: seeded starting vectors of the training users and items.
+INIT_USER_FACTORS_SQL = _WITH_SPLIT + f"SELECT user_id, {_seeded_sql('user', 'user_id')} AS factors FROM (SELECT DISTINCT user_id FROM train)"
+INIT_ITEM_FACTORS_SQL = _WITH_SPLIT + f"SELECT item_id, {_seeded_sql('item', 'item_id')} AS factors FROM (SELECT DISTINCT item_id FROM train)"
+
+# Reference SQL: training rows with both seeded vectors attached.
+ATTACH_FACTORS_SQL = _WITH_SPLIT + (
+    f"SELECT user_id, item_id, rating, ts, {_seeded_sql('user', 'user_id')} AS user_factors, "
+    f"{_seeded_sql('item', 'item_id')} AS item_factors FROM train"
+)
+
+# Reference SQL: training rows with their 1-based position in (user, ts, item, rating) order.
+ORDER_RATINGS_SQL = _WITH_SPLIT + (
+    "SELECT user_id, item_id, rating, ts, "
+    "row_number() OVER (ORDER BY user_id, ts, item_id, rating) AS pos FROM train"
+)
+
+# Reference SQL: one ordered history row per training user and per training item.
+USER_HISTORIES_SQL = _WITH_SPLIT + (
+    f"SELECT user_id, {_seeded_sql('user', 'user_id')} AS factors, count(*) AS n, "
+    "list({'ts': ts, 'item_id': item_id, 'rating': rating} ORDER BY ts, item_id, rating) AS history "
+    "FROM train GROUP BY user_id"
+)
+ITEM_HISTORIES_SQL = _WITH_SPLIT + (
+    f"SELECT item_id, {_seeded_sql('item', 'item_id')} AS factors, count(*) AS n, "
+    "list({'ts': ts, 'user_id': user_id, 'rating': rating} ORDER BY ts, user_id, rating) AS history "
+    "FROM train GROUP BY item_id"
+)

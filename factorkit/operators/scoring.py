@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorkit.functions.vectors import predict_or_zero
+from factorkit.operators.split import TRAIN_CTE_SQL
 
 
 def lookup_factors(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -101,3 +102,61 @@ def cold_start_breakdown(train: DataFrame, test: DataFrame) -> DataFrame:
         F.coalesce(F.col("_us"), F.lit(False)).alias("user_seen"),
         F.coalesce(F.col("_is"), F.lit(False)).alias("item_seen"),
     ).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+_VALID = "factors IS NOT NULL AND len(factors) = 15 AND len(list_filter(factors, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0"
+
+# Reference SQL: stored vectors beside every request, exactly as stored.
+LOOKUP_FACTORS_SQL = """
+SELECT r.request_id, r.user_id, r.item_id, u.factors AS user_factors, i.factors AS item_factors
+FROM score_requests r
+LEFT JOIN user_vectors u ON r.user_id = u.user_id
+LEFT JOIN item_vectors i ON r.item_id = i.item_id
+"""
+
+# Reference SQL: every request scored with the valid stored vectors, 0.0 when one is missing.
+PREDICT_RATINGS_SQL = f"""
+SELECT r.request_id, r.user_id, r.item_id, r.requested_at,
+       CASE WHEN u.factors IS NULL OR i.factors IS NULL THEN 0.0
+            ELSE list_sum(list_transform(range(15), lambda j: u.factors[j + 1] * i.factors[j + 1])) END AS prediction
+FROM score_requests r
+LEFT JOIN (SELECT user_id, factors FROM user_vectors WHERE {_VALID}) u ON r.user_id = u.user_id
+LEFT JOIN (SELECT item_id, factors FROM item_vectors WHERE {_VALID}) i ON r.item_id = i.item_id
+"""
+
+# Reference SQL: the scored requests left after dropping exact 0.0 predictions.
+DROP_COLD_START_SQL = f"SELECT * FROM ({PREDICT_RATINGS_SQL}) WHERE prediction <> 0.0"
+
+# Reference SQL: RMSE of the valid stored vectors against all usable ratings.
+RMSE_SQL = f"""
+WITH usable AS (
+  SELECT user_id, item_id, rating FROM ratings
+  WHERE rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating) AND ts IS NOT NULL
+), scored AS (
+  SELECT r.rating,
+         CASE WHEN u.factors IS NULL OR i.factors IS NULL THEN 0.0
+              ELSE list_sum(list_transform(range(15), lambda j: u.factors[j + 1] * i.factors[j + 1])) END AS prediction
+  FROM usable r
+  LEFT JOIN (SELECT user_id, factors FROM user_vectors WHERE {_VALID}) u ON r.user_id = u.user_id
+  LEFT JOIN (SELECT item_id, factors FROM item_vectors WHERE {_VALID}) i ON r.item_id = i.item_id
+)
+SELECT sqrt(avg(CASE WHEN prediction <> 0.0 THEN (rating - prediction) ^ 2 END)) AS rmse,
+       count(CASE WHEN prediction <> 0.0 THEN 1 END) AS scored_rows,
+       count(*) AS total_rows
+FROM scored
+"""
+
+# Reference SQL (after the train/test CTE): the training-mean baseline.
+TRAINING_MEAN_RMSE_SQL = "WITH " + TRAIN_CTE_SQL + """
+SELECT m.train_mean, sqrt(avg((t.rating - m.train_mean) ^ 2)) AS rmse, count(t.rating) AS test_rows
+FROM (SELECT avg(rating) AS train_mean FROM train) m LEFT JOIN test t ON true
+GROUP BY m.train_mean
+"""
+
+# Reference SQL (after the train/test CTE): test rows by whether user and item were trained.
+COLD_START_BREAKDOWN_SQL = "WITH " + TRAIN_CTE_SQL + """
+SELECT user_id IN (SELECT user_id FROM train) AS user_seen,
+       item_id IN (SELECT item_id FROM train) AS item_seen,
+       count(*) AS n_rows
+FROM test GROUP BY 1, 2
+"""

@@ -43,6 +43,7 @@ from factorkit.functions.hashing import seeded_vector
 from factorkit.functions.vectors import all_finite
 from factorkit.operators import fold_kernel
 from factorkit.operators._shipping import ship_by_value
+from factorkit.operators.split import TRAIN_CTE_SQL
 
 ship_by_value(fold_kernel)
 
@@ -298,3 +299,132 @@ class SGDFactorizer:
 
     def fit(self, train: DataFrame) -> SGDModel:
         return SGDModel(fold(train, self.params, self.init), self.params)
+
+
+def seeded_start(train: DataFrame, seed: int, rank: int) -> DataFrame:
+    """``(side, id, factors)`` seeded starting vectors of every training user and item."""
+    users = train.select(F.col("user_id").cast("bigint").alias("id")).distinct()
+    items = train.select(F.col("item_id").cast("bigint").alias("id")).distinct()
+    return users.select(
+        F.lit("user").alias("side"), "id", seeded_vector(seed, "user", F.col("id"), rank).alias("factors")
+    ).unionByName(
+        items.select(F.lit("item").alias("side"), "id", seeded_vector(seed, "item", F.col("id"), rank).alias("factors"))
+    )
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds: int | None = None) -> DataFrame:
+    """Optional alternating scheme: each round, users make one pass against the
+    current item vectors, then items one pass against the users just updated.
+
+    Every finished round is written to ``<save_dir>/round=NNNN``; Spark writes
+    the ``_SUCCESS`` marker last, so a restart with the same ``save_dir``
+    resumes after the last complete round.  Reading each round back from
+    storage also cuts the lineage, so the plan does not grow with the rounds.
+    """
+    spark = train.sparkSession
+    rounds = params.passes if rounds is None else rounds
+    done = 0
+    for r in range(rounds, 0, -1):
+        if _exists(spark, f"{save_dir}/round={r:04d}/_SUCCESS"):
+            done = r
+            break
+    if done:
+        current = spark.read.parquet(f"{save_dir}/round={done:04d}")
+    else:
+        current = seeded_start(train, params.seed, params.rank)
+    for r in range(done + 1, rounds + 1):
+        users, items = side_table(current, "user"), side_table(current, "item")
+        new_users = fold(train, params, Supplied(users, items), sides=("user",), passes=1)
+        new_items = fold(train, params, Supplied(side_table(new_users, "user"), items), sides=("item",), passes=1)
+        path = f"{save_dir}/round={r:04d}"
+        new_users.unionByName(new_items).write.mode("overwrite").parquet(path)
+        new_users.unpersist()
+        new_items.unpersist()
+        current = spark.read.parquet(path)
+    require_finite(current)
+    return current
+
+
+def fold_grid(train: DataFrame, test: DataFrame, ranks, max_iters, base: SGDParams = SGDParams()) -> DataFrame:
+    """Hold-out RMSE of the frozen model for every (rank, max_iter) pair.
+
+    One row per grid point: rank, max_iter, rmse, scored_rows, test_rows.
+    Each point is its own fit; the fitted tables stay persisted until the
+    caller's action has scored them.
+    """
+    from factorkit.operators.scoring import holdout_rmse
+
+    out = None
+    for rank in ranks:
+        for max_iter in max_iters:
+            params = SGDParams(rank=rank, max_iter=max_iter, reg_param=base.reg_param, step_size=base.step_size, seed=base.seed)
+            model = SGDModel(fold(train, params), params)
+            row = holdout_rmse(model.transform(test)).select(
+                F.lit(rank).alias("rank"), F.lit(max_iter).alias("max_iter"), "rmse", "scored_rows", "test_rows"
+            )
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
+def _fold_sql(side: str, passes: int, rank: int, lr: float = 0.01, reg: float = 0.1, seed: int = 42) -> str:
+    from factorkit.operators.factors import _seeded_sql
+
+    own, other = _side_columns(side)
+    other_side = "item" if side == "user" else "user"
+    step = (
+        f"lambda x, h: list_transform(range({rank}), lambda j: x[j + 1] + {lr} * "
+        f"((h.r - list_dot_product(x, h.v)) * h.v[j + 1] - {reg} * x[j + 1]))"
+    )
+    return (
+        f"SELECT '{side}' AS side, id, list_reduce(flatten(list_transform(range({passes}), lambda p: hist)), "
+        f"{step}, {_seeded_sql(side, 'id', rank, seed)}) AS factors FROM ("
+        f"SELECT {own} AS id, list({{'r': rating, 'v': {_seeded_sql(other_side, other, rank, seed)}}} "
+        f"ORDER BY ts, {other}, rating) AS hist FROM train GROUP BY {own})"
+    )
+
+
+def sgd_fit_sql(passes: int = 31, rank: int = 15, sides=("user", "item")) -> str:
+    """DuckDB SQL of the frozen fit over a ``train`` relation: a sequential ``list_reduce`` per entity."""
+    return " UNION ALL ".join(_fold_sql(s, passes, rank) for s in sides)
+
+
+def sgd_holdout_sql(passes: int = 31, rank: int = 15) -> str:
+    """DuckDB SQL body (after the train/test CTE) of the hold-out RMSE of the frozen fit."""
+    return f""", fit AS ({sgd_fit_sql(passes, rank)}),
+scored AS (
+  SELECT t.user_id, t.item_id, t.rating, t.ts,
+         CASE WHEN u.factors IS NULL OR i.factors IS NULL THEN 0.0
+              ELSE list_sum(list_transform(range({rank}), lambda j: u.factors[j + 1] * i.factors[j + 1])) END AS prediction
+  FROM test t
+  LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'user') u ON t.user_id = u.id
+  LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'item') i ON t.item_id = i.id
+)"""
+
+
+# Reference SQL (after the train/test CTE): one pass per user, and per item.
+UPDATE_USER_FACTORS_SQL = "WITH " + TRAIN_CTE_SQL + f"SELECT id AS user_id, factors FROM ({sgd_fit_sql(1, 15, ('user',))})"
+UPDATE_ITEM_FACTORS_SQL = "WITH " + TRAIN_CTE_SQL + f"SELECT id AS item_id, factors FROM ({sgd_fit_sql(1, 15, ('item',))})"
+
+# Reference SQL (after the train/test CTE): the frozen fit, 31 passes per side.
+SGD_FIT_SQL = "WITH " + TRAIN_CTE_SQL + sgd_fit_sql(31, 15)
+
+# Reference SQL (after the train/test CTE): hold-out RMSE and the scored test rows.
+SGD_HOLDOUT_RMSE_SQL = (
+    "WITH " + TRAIN_CTE_SQL
+    + sgd_holdout_sql(31, 15)
+    + """
+SELECT sqrt(avg(CASE WHEN prediction <> 0.0 THEN (rating - prediction) ^ 2 END)) AS rmse,
+       count(CASE WHEN prediction <> 0.0 THEN 1 END) AS scored_rows, count(*) AS test_rows
+FROM scored"""
+)
+SGD_HOLDOUT_PREDICTIONS_SQL = (
+    "WITH " + TRAIN_CTE_SQL
+    + sgd_holdout_sql(31, 15)
+    + "\nSELECT user_id, item_id, rating, ts, prediction FROM scored WHERE prediction <> 0.0"
+)

@@ -129,3 +129,135 @@ def training_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cold_start_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = ex.labelled(_usable(spark, tables_dir))
     return scoring.cold_start_breakdown(ex.train_of(lab), ex.test_of(lab))
+
+
+def factor_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit, write the user and item factor tables, and return them in long form."""
+    from factorkit.session import fresh_dir
+
+    fitted = fold(_train(spark, tables_dir), FROZEN)
+    out = fresh_dir(spark, "factor_tables")
+    side_table(fitted, "user").write.parquet(f"{out}/user_factors")
+    side_table(fitted, "item").write.parquet(f"{out}/item_factors")
+    fitted.unpersist()
+    users = spark.read.parquet(f"{out}/user_factors")
+    items = spark.read.parquet(f"{out}/item_factors")
+    long_u = users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.posexplode("factors").alias("j", "value"))
+    long_i = items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.posexplode("factors").alias("j", "value"))
+    return long_u.unionByName(long_i)
+
+
+def _stored(spark, tables_dir):
+    return load_table(spark, tables_dir, "user_vectors"), load_table(spark, tables_dir, "item_vectors")
+
+
+def validate_factor_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored vectors unusable for scoring or starting a fit, with the reason."""
+    from factorkit.sources.factors import validate_factor_vectors as _validate
+
+    u, i = _stored(spark, tables_dir)
+    return _validate(u, i, FROZEN.rank)
+
+
+def sgd_fit_from_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frozen SGD from the stored vectors instead of seeded ones.
+
+    Invalid stored vectors are written, with side, id and reason, to a
+    rejects table; training rows whose user or item lacks a valid vector
+    are not used.
+    """
+    from factorkit.session import fresh_dir
+    from factorkit.sources.factors import valid_factors, validate_factor_vectors as _validate
+
+    u, i = _stored(spark, tables_dir)
+    _validate(u, i, FROZEN.rank).write.parquet(fresh_dir(spark, "factor_rejects"))
+    users, items = valid_factors(u, "user_id", FROZEN.rank), valid_factors(i, "item_id", FROZEN.rank)
+    used = (
+        _train(spark, tables_dir)
+        .join(users.select("user_id"), "user_id", "left_semi")
+        .join(items.select("item_id"), "item_id", "left_semi")
+    )
+    return fold(used, FROZEN, Supplied(users, items))
+
+
+def sgd_alternating_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Optional alternating SGD: 31 rounds, users then items, each against the latest other side."""
+    from factorkit.operators.sgd import fold_alternating
+    from factorkit.session import fresh_dir
+
+    return fold_alternating(_train(spark, tables_dir), FROZEN, fresh_dir(spark, "alternating"))
+
+
+def sgd_alternating_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from factorkit.operators.sgd import SGDModel, fold_alternating
+    from factorkit.session import fresh_dir
+
+    lab = ex.labelled(_usable(spark, tables_dir))
+    fitted = fold_alternating(ex.train_of(lab), FROZEN, fresh_dir(spark, "alternating"))
+    model = SGDModel(fitted, FROZEN)
+    return scoring.holdout_rmse(model.transform(ex.test_of(lab)))
+
+
+GRID_RANKS = (4, 15)
+GRID_MAX_ITERS = (2, 30)
+
+
+def sgd_param_grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out RMSE for each (rank, max_iter) of a small grid."""
+    from factorkit.operators.sgd import fold_grid
+
+    lab = ex.labelled(_usable(spark, tables_dir))
+    return fold_grid(ex.train_of(lab), ex.test_of(lab), GRID_RANKS, GRID_MAX_ITERS, FROZEN)
+
+
+def select_id_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3 smallest distinct user ids and 3 smallest distinct item ids of all ratings."""
+    r = load_table(spark, tables_dir, "ratings")
+    u = r.select(F.col("user_id").alias("id")).distinct().orderBy("id").limit(3)
+    i = r.select(F.col("item_id").alias("id")).distinct().orderBy("id").limit(3)
+    return u.select(F.lit("user").alias("side"), "id").unionByName(i.select(F.lit("item").alias("side"), "id"))
+
+
+def _requests(spark, tables_dir):
+    return load_table(spark, tables_dir, "score_requests")
+
+
+def lookup_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored vectors beside every request pair, exactly as stored; unknown ids get null."""
+    u, i = _stored(spark, tables_dir)
+    req = _requests(spark, tables_dir).select("request_id", "user_id", "item_id")
+    return scoring.lookup_factors(req, u.select("user_id", "factors"), i.select("item_id", "factors"))
+
+
+def _valid_stored(spark, tables_dir):
+    from factorkit.sources.factors import valid_factors
+
+    u, i = _stored(spark, tables_dir)
+    return valid_factors(u, "user_id", FROZEN.rank), valid_factors(i, "item_id", FROZEN.rank)
+
+
+def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request scored with the valid stored vectors; 0.0 when either is missing."""
+    users, items = _valid_stored(spark, tables_dir)
+    req = _requests(spark, tables_dir).select("request_id", "user_id", "item_id", "requested_at")
+    return scoring.predict(req, users, items, FROZEN.rank)
+
+
+def drop_cold_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.drop_cold_start(predict_ratings(spark, tables_dir))
+
+
+def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE of the stored vectors against all usable ratings (rows scored 0.0 left out)."""
+    users, items = _valid_stored(spark, tables_dir)
+    scored = scoring.predict(_usable(spark, tables_dir), users, items, FROZEN.rank)
+    return scoring.holdout_rmse(scored, total_name="total_rows")
+
+
+def sgd_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit SGD on all usable ratings and score every request (0.0 when unfitted or null)."""
+    from factorkit.operators.sgd import SGDFactorizer
+
+    model = SGDFactorizer(FROZEN).fit(_usable(spark, tables_dir))
+    req = _requests(spark, tables_dir).select("request_id", "user_id", "item_id")
+    return model.transform(req)
