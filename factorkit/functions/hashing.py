@@ -15,27 +15,39 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296.0
 
 
-def _part(p) -> Column:
+def _part_sql(p) -> str:
     if isinstance(p, Column):
-        return p.cast("string")
-    return F.lit(str(p))
+        raise TypeError("pass column names or SQL fragments as str, literals as int")
+    if isinstance(p, int):
+        return f"'{p}'"
+    return f"CAST({p} AS STRING)"
+
+
+def u01_sql(*parts) -> str:
+    """SQL text of :func:`u01`; ints are literals, strings are SQL fragments."""
+    joined = ", ".join(_part_sql(p) for p in parts)
+    return f"(CAST(conv(substr(md5(concat_ws(':', {joined})), 1, 8), 16, 10) AS DOUBLE) / 4294967296D)"
 
 
 def u01(*parts) -> Column:
-    """Uniform value in [0, 1) from the md5 of ``parts`` joined by ':'."""
-    digest = F.md5(F.concat_ws(":", *[_part(p) for p in parts]))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(TWO_POW_32)
+    """Uniform value in [0, 1) from the md5 of ``parts`` joined by ':'.
+
+    Integers are literal parts; strings name columns or are SQL fragments
+    (quote a literal text part, as in ``"'split'"``).
+    """
+    return F.expr(u01_sql(*parts))
 
 
-def seeded_vector(seed: int, tag, id_col, rank: int) -> Column:
+def seeded_vector(seed: int, tag: str, id_sql: str, rank: int) -> Column:
     """Array of ``rank`` values, component j being ``u01(seed, tag, id, j)``.
 
-    Written as an explicit array of ``rank`` expressions rather than a
-    higher-order function so that whole-stage codegen covers it.
+    ``tag`` and ``id_sql`` are SQL fragments (e.g. ``"'user'"`` and
+    ``"user_id"``).  The array is one SQL expression of ``rank`` explicit
+    terms, so whole-stage codegen covers it and building it costs one call.
     """
     if rank < 1:
         raise ValueError("rank must be at least 1")
-    return F.array(*[u01(seed, tag, id_col, j) for j in range(rank)])
+    return F.expr("array(" + ", ".join(u01_sql(seed, tag, id_sql, j) for j in range(rank)) + ")")
 
 
 U01_DUCKDB = (

@@ -32,22 +32,25 @@ def vector_reason(vec: Column, rank: int) -> Column:
     )
 
 
-def dot(a: Column, b: Column, rank: int | None = None) -> Column:
+def dot(a, b, rank: int | None = None) -> Column:
     """Dot product of two vectors, summed in component order.
 
-    With a known ``rank`` it is an explicit sum of products, which codegen
-    compiles; otherwise a higher-order ``aggregate`` over ``zip_with``.
+    With a known ``rank`` and column names it is one SQL expression of
+    explicit products, which codegen compiles; otherwise a higher-order
+    ``aggregate`` over ``zip_with``.
     """
-    if rank is not None:
-        total = a.getItem(0) * b.getItem(0)
-        for j in range(1, rank):
-            total = total + a.getItem(j) * b.getItem(j)
-        return total
+    if rank is not None and isinstance(a, str) and isinstance(b, str):
+        return F.expr(" + ".join(f"{a}[{j}] * {b}[{j}]" for j in range(rank)))
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, t: s + t)
 
 
-def predict_or_zero(user_vec: Column, item_vec: Column, rank: int | None = None) -> Column:
-    """The reference scoring rule: dot product, or 0.0 when either vector is missing."""
-    return F.when(user_vec.isNull() | item_vec.isNull(), F.lit(0.0)).otherwise(
+def predict_or_zero(user_vec: str, item_vec: str, rank: int | None = None) -> Column:
+    """The reference scoring rule: dot product, or 0.0 when either vector is missing.
+
+    ``user_vec`` and ``item_vec`` name array columns.
+    """
+    return F.when(F.col(user_vec).isNull() | F.col(item_vec).isNull(), F.lit(0.0)).otherwise(
         dot(user_vec, item_vec, rank)
     )

@@ -20,7 +20,7 @@ def init_factors(ids: DataFrame, column: str, side: str, seed: int = 42, rank: i
 
     The hash runs once per distinct id and component, after the distinct.
     """
-    return ids.select(F.col(column), seeded_vector(seed, side, F.col(column), rank).alias("factors"))
+    return ids.select(F.col(column), seeded_vector(seed, f"'{side}'", column, rank).alias("factors"))
 
 
 def attach_factors(train: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def attach_seeded_factors(train: DataFrame, seed: int = 42, rank: int = 15) -> D
         "item_id",
         "rating",
         "ts",
-        seeded_vector(seed, "user", F.col("user_id"), rank).alias("user_factors"),
-        seeded_vector(seed, "item", F.col("item_id"), rank).alias("item_factors"),
+        seeded_vector(seed, "'user'", "user_id", rank).alias("user_factors"),
+        seeded_vector(seed, "'item'", "item_id", rank).alias("item_factors"),
     )
 
 
@@ -98,7 +98,7 @@ def histories(train: DataFrame, side: str, seed: int = 42, rank: int = 15) -> Da
         F.sort_array(F.collect_list(F.struct(F.col("ts"), F.col(other), F.col("rating")))).alias("history"),
     )
     return grouped.select(
-        own, seeded_vector(seed, side, F.col(own), rank).alias("factors"), "n", "history"
+        own, seeded_vector(seed, f"'{side}'", own, rank).alias("factors"), "n", "history"
     )
 
 

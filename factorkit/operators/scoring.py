@@ -27,7 +27,7 @@ def predict(pairs: DataFrame, users: DataFrame, items: DataFrame, rank: int | No
     looked = lookup_factors(pairs, users, items)
     return looked.select(
         *[F.col(c) for c in pairs.columns],
-        predict_or_zero(F.col("user_factors"), F.col("item_factors"), rank).alias("prediction"),
+        predict_or_zero("user_factors", "item_factors", rank).alias("prediction"),
     )
 
 

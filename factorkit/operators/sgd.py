@@ -24,10 +24,11 @@ Execution plan for one fold (both sides at once):
 4. only entities cut by partition boundaries (at most two per partition)
    pass through a second, small grouping that composes their pieces.
 
-For seeded starting vectors the counterpart vectors are computed from the
-hash after the shuffle, so the shuffle carries ids and ratings only and no
-join touches the skewed keys.  Supplied vectors are attached by equi-joins
-before the shuffle; AQE splits skewed join partitions.
+Starting vectors (seeded ones are hashed once per distinct id) are attached
+to the events by equi-joins on the counterpart id before the range shuffle.
+AQE turns a join whose vector side is small at run time into a broadcast,
+and splits skewed join partitions otherwise, so the hot item's events are
+not funnelled through one join task.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,42 +138,72 @@ def _starts(ids: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _seeded_stream(train: DataFrame, sides, seed: int, rank: int) -> DataFrame:
-    parts = []
-    for side in sides:
-        own, _ = _side_columns(side)
-        parts.append(_events(train, side))
-        parts.append(_starts(train.select(F.col(own).alias("id")).distinct(), side))
-    stream = _union(parts)
-    stream = stream.repartitionByRange(*ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
-    # After the shuffle: a start row holds the entity's own vector, an event
-    # row the counterpart's.  Side 0 is users, so the counterpart of an event
-    # on side s is side 1 - s.
-    own_tag = F.when(F.col("side") == 0, F.lit("user")).otherwise(F.lit("item"))
-    other_tag = F.when(F.col("side") == 0, F.lit("item")).otherwise(F.lit("user"))
-    tag = F.when(F.col("kind") == 0, own_tag).otherwise(other_tag)
-    key = F.when(F.col("kind") == 0, F.col("id")).otherwise(F.col("other"))
-    return stream.select("side", "id", "kind", "rating", seeded_vector(seed, tag, key, rank).alias("v"))
-
-
-def _supplied_stream(train: DataFrame, sides, init: Supplied) -> DataFrame:
-    vectors = {
-        "user": init.users.select(F.col("user_id").cast("bigint").alias("key"), F.col("factors").alias("v")),
-        "item": init.items.select(F.col("item_id").cast("bigint").alias("key"), F.col("factors").alias("v")),
-    }
-    parts = []
-    for side in sides:
-        own, _ = _side_columns(side)
-        other_side = "item" if side == "user" else "user"
-        ev = _events(train, side).join(
-            vectors[other_side].withColumnRenamed("key", "other"), "other"
+def _both_sides(train: DataFrame) -> DataFrame:
+    """Each rating as two events, one per side, from a single scan of ``train``."""
+    return train.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit(0).alias("side"), F.col("user_id").cast("bigint").alias("id"),
+                    F.col("ts").cast("bigint").alias("ts"), F.col("item_id").cast("bigint").alias("other"),
+                    F.col("rating").cast("double").alias("rating"),
+                ),
+                F.struct(
+                    F.lit(1).alias("side"), F.col("item_id").cast("bigint").alias("id"),
+                    F.col("ts").cast("bigint").alias("ts"), F.col("user_id").cast("bigint").alias("other"),
+                    F.col("rating").cast("double").alias("rating"),
+                ),
+            )
         )
-        st = _starts(train.select(F.col(own).alias("id")).distinct(), side).join(
-            vectors[side].withColumnRenamed("key", "id"), "id"
+    )
+
+
+def _side_tag(code: Column) -> Column:
+    return F.when(code == 0, F.lit("user")).otherwise(F.lit("item"))
+
+
+def _stream(train: DataFrame, sides, init, rank: int) -> DataFrame:
+    """Start rows and events with vectors attached, range-partitioned and sorted.
+
+    Vectors live in one table ``(_vside, _key, v)`` over both sides.  Seeded
+    vectors are hashed once per distinct (side, id).  An event on side s takes
+    its counterpart's vector from side 1 - s through one equi-join on
+    (side, id); AQE broadcasts the vector side when it is small at run time
+    and splits skewed partitions (the hot item) otherwise.
+    """
+    codes = [SIDE_CODES[s] for s in sides]
+    both = _both_sides(train)
+    if isinstance(init, Seeded):
+        ids = both.select("side", "id").distinct()
+        vec = ids.select(
+            F.col("side").alias("_vside"), F.col("id").alias("_key"),
+            seeded_vector(init.seed, "CASE WHEN side = 0 THEN 'user' ELSE 'item' END", "id", rank).alias("v"),
         )
-        parts.append(ev.select(*ORDER_COLUMNS, "v"))
-        parts.append(st.select(*ORDER_COLUMNS, "v"))
-    stream = _union(parts)
+        starts = vec.where(F.col("_vside").isin(codes))
+    elif isinstance(init, Supplied):
+        vec = init.users.select(
+            F.lit(0).alias("_vside"), F.col("user_id").cast("bigint").alias("_key"), F.col("factors").alias("v")
+        ).unionByName(
+            init.items.select(
+                F.lit(1).alias("_vside"), F.col("item_id").cast("bigint").alias("_key"), F.col("factors").alias("v")
+            )
+        )
+        ids = both.where(F.col("side").isin(codes)).select(
+            F.col("side").alias("_s"), F.col("id").alias("_i")
+        ).distinct()
+        starts = vec.join(ids, (vec["_vside"] == ids["_s"]) & (vec["_key"] == ids["_i"]))
+    else:
+        raise TypeError("init must be Seeded or Supplied")
+    start_rows = starts.select(
+        F.col("_vside").alias("side"), F.col("_key").alias("id"), F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("bigint").alias("other"),
+        F.lit(None).cast("double").alias("rating"), "v",
+    )
+    events = both.where(F.col("side").isin(codes)).withColumn("_cside", F.lit(1) - F.col("side"))
+    event_rows = events.join(
+        vec, (events["_cside"] == vec["_vside"]) & (events["other"] == vec["_key"])
+    ).select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating", "v")
+    stream = start_rows.unionByName(event_rows)
     stream = stream.repartitionByRange(*ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
     return stream.select("side", "id", "kind", "rating", "v")
 
@@ -201,12 +232,7 @@ def fold(
     size fails the job instead of publishing NaNs).
     """
     passes = params.passes if passes is None else passes
-    if isinstance(init, Seeded):
-        stream = _seeded_stream(train, sides, init.seed, params.rank)
-    elif isinstance(init, Supplied):
-        stream = _supplied_stream(train, sides, init)
-    else:
-        raise TypeError("init must be Seeded or Supplied")
+    stream = _stream(train, sides, init, params.rank)
 
     rank = params.rank
     decay = 1.0 - params.step_size * params.reg_param
@@ -306,9 +332,9 @@ def seeded_start(train: DataFrame, seed: int, rank: int) -> DataFrame:
     users = train.select(F.col("user_id").cast("bigint").alias("id")).distinct()
     items = train.select(F.col("item_id").cast("bigint").alias("id")).distinct()
     return users.select(
-        F.lit("user").alias("side"), "id", seeded_vector(seed, "user", F.col("id"), rank).alias("factors")
+        F.lit("user").alias("side"), "id", seeded_vector(seed, "'user'", "id", rank).alias("factors")
     ).unionByName(
-        items.select(F.lit("item").alias("side"), "id", seeded_vector(seed, "item", F.col("id"), rank).alias("factors"))
+        items.select(F.lit("item").alias("side"), "id", seeded_vector(seed, "'item'", "id", rank).alias("factors"))
     )
 
 

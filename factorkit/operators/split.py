@@ -11,7 +11,7 @@ from factorkit.functions.hashing import u01, u01_duckdb
 def split_column(seed: int = 42, train_fraction: float = 0.8, user_col="user_id", item_col="item_id"):
     """'train' when u01(seed, 'split', user, item) < train_fraction, else 'test'."""
     return F.when(
-        u01(seed, "split", F.col(user_col), F.col(item_col)) < F.lit(train_fraction), F.lit("train")
+        u01(seed, "'split'", user_col, item_col) < F.lit(train_fraction), F.lit("train")
     ).otherwise(F.lit("test"))
 
 
@@ -29,7 +29,7 @@ def split_ratings(ratings: DataFrame, seed: int = 42, train_fraction: float = 0.
 
 def train_test(ratings: DataFrame, seed: int = 42, train_fraction: float = 0.8):
     """The two sides of :func:`split_ratings` as separate DataFrames."""
-    h = u01(seed, "split", F.col("user_id"), F.col("item_id"))
+    h = u01(seed, "'split'", "user_id", "item_id")
     return ratings.where(h < F.lit(train_fraction)), ratings.where(~(h < F.lit(train_fraction)))
 
 

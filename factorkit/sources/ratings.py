@@ -11,8 +11,24 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster."""
+    return balanced(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one unsplittable file (a single row group) is read by
+    one task, which would then do all the per-row work (hashing, event
+    expansion, partial aggregation) alone.  A round-robin repartition to the
+    default parallelism fixes that; large multi-file tables already scan in
+    many partitions and are returned untouched.  Branches of a plan that
+    read the same table reuse the one exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def conform_ratings(
