@@ -261,3 +261,61 @@ def sgd_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = SGDFactorizer(FROZEN).fit(_usable(spark, tables_dir))
     req = _requests(spark, tables_dir).select("request_id", "user_id", "item_id")
     return model.transform(req)
+
+
+# ---------------------------------------------------------------- raw lines
+
+
+def _lines(spark, tables_dir):
+    return load_table(spark, tables_dir, "rating_lines")
+
+
+def read_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ratings from the accepted raw lines; rejected lines are skipped."""
+    from factorkit.sources import rating_lines as rl
+
+    return rl.read_rating_lines(_lines(spark, tables_dir))
+
+
+def read_rating_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The all-or-nothing loader: the job fails on the first rejected line."""
+    from factorkit.sources import rating_lines as rl
+
+    return rl.read_rating_lines_strict(_lines(spark, tables_dir))
+
+
+def validate_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from factorkit.sources import rating_lines as rl
+
+    return rl.validate_rating_lines(_lines(spark, tables_dir))
+
+
+def rating_line_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from factorkit.sources import rating_lines as rl
+
+    return rl.rating_line_reject_counts(_lines(spark, tables_dir))
+
+
+def _ingest(spark, tables_dir):
+    from factorkit.session import fresh_dir
+    from factorkit.sources import rating_lines as rl
+
+    out = fresh_dir(spark, "ingest")
+    return rl.ingest_rating_lines(_lines(spark, tables_dir), f"{out}/ratings", f"{out}/quarantine")
+
+
+def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch ingest: typed ratings table plus quarantine of rejected lines with reasons."""
+    return _ingest(spark, tables_dir)
+
+
+def _line_ratings(spark, tables_dir):
+    from factorkit.functions.vectors import finite
+
+    written = _ingest(spark, tables_dir)
+    return written.where(finite(F.col("rating"))).select("user_id", "item_id", "rating", "ts")
+
+
+def sgd_holdout_rmse_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SGD experiment from raw lines: ingest with quarantine, then split, fit, score, RMSE."""
+    return ex.sgd_holdout_rmse(_line_ratings(spark, tables_dir), FROZEN)
