@@ -319,3 +319,60 @@ def _line_ratings(spark, tables_dir):
 def sgd_holdout_rmse_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SGD experiment from raw lines: ingest with quarantine, then split, fit, score, RMSE."""
     return ex.sgd_holdout_rmse(_line_ratings(spark, tables_dir), FROZEN)
+
+
+# ---------------------------------------------------------------- top-k
+
+TOP_K = 10
+
+
+def recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 items by dot product for every user with a valid stored vector."""
+    from factorkit.operators.topk import top_k_by_dot
+
+    users, items = _valid_stored(spark, tables_dir)
+    return top_k_by_dot(users, items, TOP_K, FROZEN.rank, "user_id", "item_id")
+
+
+def recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 users by dot product for every item with a valid stored vector."""
+    from factorkit.operators.topk import top_k_by_dot
+
+    users, items = _valid_stored(spark, tables_dir)
+    return top_k_by_dot(items, users, TOP_K, FROZEN.rank, "item_id", "user_id")
+
+
+def recommend_for_user_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 items for the distinct users named in score_requests that have a valid vector."""
+    from factorkit.operators.topk import top_k_by_dot
+
+    users, items = _valid_stored(spark, tables_dir)
+    asked = _requests(spark, tables_dir).select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return top_k_by_dot(users.join(asked, "user_id", "left_semi"), items, TOP_K, FROZEN.rank, "user_id", "item_id")
+
+
+def recommend_for_item_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 users for the distinct items named in score_requests that have a valid vector."""
+    from factorkit.operators.topk import top_k_by_dot
+
+    users, items = _valid_stored(spark, tables_dir)
+    asked = _requests(spark, tables_dir).select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    return top_k_by_dot(items.join(asked, "item_id", "left_semi"), users, TOP_K, FROZEN.rank, "item_id", "user_id")
+
+
+def sgd_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit SGD on all usable ratings; top 10 fitted items for every fitted user."""
+    from factorkit.operators.sgd import SGDFactorizer
+    from factorkit.operators.topk import top_k_by_dot
+
+    model = SGDFactorizer(FROZEN).fit(_usable(spark, tables_dir))
+    return top_k_by_dot(model.user_factors, model.item_factors, TOP_K, FROZEN.rank, "user_id", "item_id")
+
+
+def sgd_recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit SGD on all usable ratings; top 10 fitted users for every fitted item."""
+    from factorkit.operators.sgd import SGDFactorizer
+    from factorkit.operators.topk import top_k_by_dot
+
+    model = SGDFactorizer(FROZEN).fit(_usable(spark, tables_dir))
+    return top_k_by_dot(model.item_factors, model.user_factors, TOP_K, FROZEN.rank, "item_id", "user_id")
