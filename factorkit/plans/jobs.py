@@ -376,3 +376,100 @@ def sgd_recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFra
 
     model = SGDFactorizer(FROZEN).fit(_usable(spark, tables_dir))
     return top_k_by_dot(model.item_factors, model.user_factors, TOP_K, FROZEN.rank, "item_id", "user_id")
+
+
+# ---------------------------------------------------------------- ALS
+
+
+def _als_split(ratings: DataFrame):
+    lab = ex.labelled(ratings)
+    return ex.train_of(lab), ex.test_of(lab)
+
+
+def _als_model(train: DataFrame):
+    from factorkit.operators.als import als_fit
+
+    return als_fit(train)
+
+
+def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-negative ALS on the training set: (side, id, factors) of every trained user and item."""
+    from factorkit.operators.als import factor_rows
+
+    train, _ = _als_split(_usable(spark, tables_dir))
+    return factor_rows(_als_model(train))
+
+
+def als_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test rows whose user and item were trained, scored by the ALS model."""
+    from factorkit.operators.als import als_predict as _predict
+
+    train, test = _als_split(_usable(spark, tables_dir))
+    return _predict(_als_model(train), test).select("user_id", "item_id", "rating", "ts", "prediction")
+
+
+def _als_holdout(ratings: DataFrame) -> DataFrame:
+    from factorkit.operators.als import als_holdout_rmse as _holdout
+
+    train, test = _als_split(ratings)
+    return _holdout(_als_model(train), test)
+
+
+def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ALS experiment: 80/20 split, fit, score trained pairs, RMSE."""
+    return _als_holdout(_usable(spark, tables_dir))
+
+
+def als_holdout_rmse_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ALS experiment from raw lines, with rejected lines quarantined."""
+    return _als_holdout(_line_ratings(spark, tables_dir))
+
+
+def orders_als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ALS experiment over customer-part ratings built from the order tables."""
+    r = order_lines_as_ratings(spark, tables_dir).where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
+    return _als_holdout(r)
+
+
+def als_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ALS fitted on all usable ratings; every request whose user and item are known, scored."""
+    from factorkit.operators.als import als_predict as _predict
+
+    model = _als_model(_usable(spark, tables_dir))
+    req = _requests(spark, tables_dir).select("request_id", "user_id", "item_id")
+    return _predict(model, req).select("request_id", "user_id", "item_id", "prediction")
+
+
+def als_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from factorkit.operators.als import als_recommend
+
+    train, _ = _als_split(_usable(spark, tables_dir))
+    return als_recommend(_als_model(train), "user", TOP_K)
+
+
+def als_recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from factorkit.operators.als import als_recommend
+
+    train, _ = _als_split(_usable(spark, tables_dir))
+    return als_recommend(_als_model(train), "item", TOP_K)
+
+
+def _smallest_ids(spark, tables_dir, column, n=3):
+    r = load_table(spark, tables_dir, "ratings")
+    return r.select(column).distinct().orderBy(column).limit(n)
+
+
+def als_recommend_for_user_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ALS top 10 items for the 3 smallest user ids of the ratings table (untrained ones omitted)."""
+    from factorkit.operators.als import als_recommend
+
+    train, _ = _als_split(_usable(spark, tables_dir))
+    return als_recommend(_als_model(train), "user", TOP_K, _smallest_ids(spark, tables_dir, "user_id"))
+
+
+def als_recommend_for_item_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ALS top 10 users for the 3 smallest item ids of the ratings table (untrained ones omitted)."""
+    from factorkit.operators.als import als_recommend
+
+    train, _ = _als_split(_usable(spark, tables_dir))
+    return als_recommend(_als_model(train), "item", TOP_K, _smallest_ids(spark, tables_dir, "item_id"))
