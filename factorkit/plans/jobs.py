@@ -473,3 +473,61 @@ def als_recommend_for_item_subset(spark: SparkSession, tables_dir: str) -> DataF
 
     train, _ = _als_split(_usable(spark, tables_dir))
     return als_recommend(_als_model(train), "item", TOP_K, _smallest_ids(spark, tables_dir, "item_id"))
+
+
+# ---------------------------------------------------------------- change feed and streams
+
+
+def upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into the ratings table and publish the result as a new version."""
+    from factorkit.operators.upsert import published, upsert
+    from factorkit.session import fresh_dir
+    from factorkit.sources import versions
+
+    root = fresh_dir(spark, "ratings_state")
+    state = upsert(_usable(spark, tables_dir), load_table(spark, tables_dir, "rating_updates"))
+    versions.write_version(state, root, 1)
+    return published(versions.read_version(spark, root))
+
+
+def _table_stream(spark, tables_dir, name):
+    from factorkit.streaming.jobs import file_stream
+
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+
+
+def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of rating lines until all arrived lines are processed; returns the typed table."""
+    from factorkit.session import fresh_dir
+    from factorkit.streaming import jobs as sj
+
+    out = fresh_dir(spark, "stream_ingest")
+    sj.run_available(sj.stream_ingest_rating_lines(_table_stream(spark, tables_dir, "rating_lines"), out, f"{out}/_checkpoint"))
+    return sj.ingested_ratings(spark, out)
+
+
+def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming scoring of arriving requests against the valid stored vectors."""
+    from factorkit.session import fresh_dir
+    from factorkit.streaming import jobs as sj
+
+    out = fresh_dir(spark, "stream_scores")
+    users, items = _valid_stored(spark, tables_dir)
+    q = sj.stream_score_requests(
+        _table_stream(spark, tables_dir, "score_requests"), users, items, f"{out}/scores", f"{out}/_checkpoint", FROZEN.rank
+    )
+    sj.run_available(q)
+    return spark.read.parquet(f"{out}/scores")
+
+
+def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming application of the change feed to the ratings table; returns the current table."""
+    from factorkit.session import fresh_dir
+    from factorkit.streaming import jobs as sj
+
+    root = fresh_dir(spark, "stream_upsert")
+    sj.start_upsert_state(_usable(spark, tables_dir), f"{root}/state")
+    q = sj.stream_upsert_rating_updates(_table_stream(spark, tables_dir, "rating_updates"), f"{root}/state", f"{root}/_checkpoint")
+    sj.run_available(q)
+    return sj.current_ratings(spark, f"{root}/state")
