@@ -531,3 +531,11 @@ def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFr
     q = sj.stream_upsert_rating_updates(_table_stream(spark, tables_dir, "rating_updates"), f"{root}/state", f"{root}/_checkpoint")
     sj.run_available(q)
     return sj.current_ratings(spark, f"{root}/state")
+
+
+def approx_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top 10 items for every user with a valid vector, via a clustered item index."""
+    from factorkit.operators.approx import approx_top_k_by_dot
+
+    users, items = _valid_stored(spark, tables_dir)
+    return approx_top_k_by_dot(users, items, TOP_K, FROZEN.rank, "user_id", "item_id")

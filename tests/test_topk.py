@@ -61,3 +61,24 @@ def test_fewer_candidates_than_k(spark, tables):
 def test_recommend_jobs_match_reference_sql(spark, job, sql, scale):
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_recall_and_exact_ratings(spark, scale):
+    d = data_dir(scale)
+    exact = {r.user_id: [x.item_id for x in r.recommendations] for r in jobs.recommend_for_all_users(spark, d).collect()}
+    approx = jobs.approx_recommend_for_all_users(spark, d).collect()
+    users, items = jobs._valid_stored(spark, d)
+    uv = {r.user_id: np.array(r.factors) for r in users.collect()}
+    iv = {r.item_id: np.array(r.factors) for r in items.collect()}
+    assert {r.user_id for r in approx} == set(exact)
+    hits = []
+    for r in approx:
+        ids = [x.item_id for x in r.recommendations]
+        vals = [x.rating for x in r.recommendations]
+        assert len(ids) == len(set(ids)) == min(10, len(iv))
+        assert vals == sorted(vals, reverse=True)
+        for i, v in zip(ids, vals):
+            assert v == pytest.approx(float(sum(a * b for a, b in zip(uv[r.user_id], iv[i]))), abs=1e-9)
+        hits.append(len(set(ids) & set(exact[r.user_id])) / len(exact[r.user_id]))
+    assert np.mean(hits) >= 0.9
