@@ -234,6 +234,14 @@ def fold(
     passes = params.passes if passes is None else passes
     stream = _stream(train, sides, init, params.rank)
 
+    fitted = _run_fold(stream, params, passes)
+    if check:
+        require_finite(fitted)
+    return fitted
+
+
+def _run_fold(stream: DataFrame, params: SGDParams, passes: int) -> DataFrame:
+    """Fold a sorted stream of (side, id, kind, rating, v) rows; returns persisted (side, id, factors)."""
     rank = params.rank
     decay = 1.0 - params.step_size * params.reg_param
     lr = params.step_size
@@ -264,10 +272,7 @@ def fold(
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    if check:
-        require_finite(fitted)
-    else:
-        fitted.count()
+    fitted.count()
     staged.unpersist()
     return fitted
 
@@ -344,6 +349,50 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+VECTOR_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def prepared_events(train: DataFrame) -> DataFrame:
+    """Start rows and events of both sides without vectors, range-partitioned, sorted, persisted.
+
+    The layout does not depend on vector values, so an iterative fit shuffles
+    and sorts the ratings once and reuses this table every round.
+    """
+    both = _both_sides(train)
+    starts = both.select("side", "id").distinct().select(
+        "side", "id", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("ts"),
+        F.lit(None).cast("bigint").alias("other"), F.lit(None).cast("double").alias("rating"),
+    )
+    events = both.select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating")
+    stream = starts.unionByName(events).repartitionByRange(*ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
+    return stream.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _vector_table(users: DataFrame, items: DataFrame) -> DataFrame:
+    return users.select(
+        F.lit(0).alias("_vside"), F.col("user_id").cast("bigint").alias("_key"), F.col("factors").alias("v")
+    ).unionByName(
+        items.select(F.lit(1).alias("_vside"), F.col("item_id").cast("bigint").alias("_key"), F.col("factors").alias("v"))
+    )
+
+
+def _fold_prepared(prepared: DataFrame, users: DataFrame, items: DataFrame, side: str, params: SGDParams, passes: int):
+    """One side's fold over the prepared layout, vectors attached by a broadcast join.
+
+    A broadcast hash join streams the prepared rows through in their stored
+    order, so the sort made once still holds when the kernel reads them.
+    """
+    vec = _vector_table(users, items)
+    rows = prepared.where(F.col("side") == SIDE_CODES[side])
+    vside = F.when(F.col("kind") == 0, F.col("side")).otherwise(F.lit(1) - F.col("side"))
+    key = F.when(F.col("kind") == 0, F.col("id")).otherwise(F.col("other"))
+    rows = rows.withColumn("_want_side", vside).withColumn("_want_key", key)
+    joined = rows.join(
+        F.broadcast(vec), (rows["_want_side"] == vec["_vside"]) & (rows["_want_key"] == vec["_key"])
+    ).select("side", "id", "kind", "rating", "v")
+    return _run_fold(joined, params, passes)
+
+
 def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds: int | None = None) -> DataFrame:
     """Optional alternating scheme: each round, users make one pass against the
     current item vectors, then items one pass against the users just updated.
@@ -352,6 +401,11 @@ def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds:
     the ``_SUCCESS`` marker last, so a restart with the same ``save_dir``
     resumes after the last complete round.  Reading each round back from
     storage also cuts the lineage, so the plan does not grow with the rounds.
+
+    The ratings are shuffled and sorted once (:func:`prepared_events`); each
+    round only broadcasts the current vectors, after checking that both
+    sides' tables fit the broadcast budget.  Larger tables take the general
+    path, which re-shuffles the events against joined vectors every pass.
     """
     spark = train.sparkSession
     rounds = params.passes if rounds is None else rounds
@@ -364,15 +418,27 @@ def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds:
         current = spark.read.parquet(f"{save_dir}/round={done:04d}")
     else:
         current = seeded_start(train, params.seed, params.rank)
+    prepared = None
+    small = current.count() * (8 * params.rank + 16) <= VECTOR_BROADCAST_BYTES
     for r in range(done + 1, rounds + 1):
         users, items = side_table(current, "user"), side_table(current, "item")
-        new_users = fold(train, params, Supplied(users, items), sides=("user",), passes=1)
-        new_items = fold(train, params, Supplied(side_table(new_users, "user"), items), sides=("item",), passes=1)
+        if small:
+            if prepared is None:
+                prepared = prepared_events(train)
+            new_users = _fold_prepared(prepared, users, items, "user", params, 1)
+            new_items = _fold_prepared(prepared, side_table(new_users, "user"), items, "item", params, 1)
+        else:
+            new_users = fold(train, params, Supplied(users, items), sides=("user",), passes=1, check=False)
+            new_items = fold(
+                train, params, Supplied(side_table(new_users, "user"), items), sides=("item",), passes=1, check=False
+            )
         path = f"{save_dir}/round={r:04d}"
         new_users.unionByName(new_items).write.mode("overwrite").parquet(path)
         new_users.unpersist()
         new_items.unpersist()
         current = spark.read.parquet(path)
+    if prepared is not None:
+        prepared.unpersist()
     require_finite(current)
     return current
 
