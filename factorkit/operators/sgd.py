@@ -232,16 +232,28 @@ def fold(
     size fails the job instead of publishing NaNs).
     """
     passes = params.passes if passes is None else passes
-    stream = _stream(train, sides, init, params.rank)
-
-    fitted = _run_fold(stream, params, passes)
+    # The training rows feed the distinct ids, the events and the range
+    # partitioner's sample; persisting their 4-column projection computes the
+    # source (and its split filter) once for all of them.
+    rows = train.select("user_id", "item_id", "rating", "ts").persist(StorageLevel.MEMORY_AND_DISK)
+    stream = _stream(rows, sides, init, params.rank)
+    fitted, staged = _run_fold(stream, params, passes)
     if check:
         require_finite(fitted)
+    else:
+        fitted.count()
+    staged.unpersist()
+    rows.unpersist()
     return fitted
 
 
 def _run_fold(stream: DataFrame, params: SGDParams, passes: int) -> DataFrame:
-    """Fold a sorted stream of (side, id, kind, rating, v) rows; returns persisted (side, id, factors)."""
+    """Fold a sorted stream of (side, id, kind, rating, v) rows.
+
+    Returns the persisted ``(side, id, factors)`` result, not yet
+    materialised, and the persisted per-partition stage it is built from;
+    unpersist the stage once the result has been computed.
+    """
     rank = params.rank
     decay = 1.0 - params.step_size * params.reg_param
     lr = params.step_size
@@ -272,9 +284,7 @@ def _run_fold(stream: DataFrame, params: SGDParams, passes: int) -> DataFrame:
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    fitted.count()
-    staged.unpersist()
-    return fitted
+    return fitted, staged
 
 
 def require_finite(fitted: DataFrame) -> int:
@@ -390,7 +400,10 @@ def _fold_prepared(prepared: DataFrame, users: DataFrame, items: DataFrame, side
     joined = rows.join(
         F.broadcast(vec), (rows["_want_side"] == vec["_vside"]) & (rows["_want_key"] == vec["_key"])
     ).select("side", "id", "kind", "rating", "v")
-    return _run_fold(joined, params, passes)
+    fitted, staged = _run_fold(joined, params, passes)
+    fitted.count()
+    staged.unpersist()
+    return fitted
 
 
 def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ tables are materialised once (by the fit) and reused for scoring.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ def labelled(ratings: DataFrame, seed: int = 42, train_fraction: float = 0.8) ->
     return ratings.withColumn("split", split_column(seed, train_fraction))
 
 
+def materialised_split(ratings: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> DataFrame:
+    """The labelled ratings, persisted: the fit and the evaluation both read them.
+
+    Without it every consumer (distinct ids, training events, the range
+    partitioner's sample, test scoring) would recompute the source and its
+    split hash.  Spilled blocks live on executor disks and are recomputed
+    from lineage if an executor is lost.
+    """
+    return labelled(ratings, seed, train_fraction).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def train_of(lab: DataFrame) -> DataFrame:
     return lab.where(F.col("split") == "train").drop("split")
 
@@ -34,7 +46,7 @@ def sgd_holdout(ratings: DataFrame, params: SGDParams = SGDParams(), seed: int =
     Returns ``(model, scored_test)``; ``scored_test`` holds all test rows
     with ``prediction`` (0.0 when the user or item was not fitted).
     """
-    lab = labelled(ratings, seed)
+    lab = materialised_split(ratings, seed)
     model = SGDFactorizer(params).fit(train_of(lab))
     return model, model.transform(test_of(lab))
 

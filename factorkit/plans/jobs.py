@@ -192,7 +192,7 @@ def sgd_alternating_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFr
     from factorkit.operators.sgd import SGDModel, fold_alternating
     from factorkit.session import fresh_dir
 
-    lab = ex.labelled(_usable(spark, tables_dir))
+    lab = ex.materialised_split(_usable(spark, tables_dir))
     fitted = fold_alternating(ex.train_of(lab), FROZEN, fresh_dir(spark, "alternating"))
     model = SGDModel(fitted, FROZEN)
     return scoring.holdout_rmse(model.transform(ex.test_of(lab)))
@@ -206,7 +206,7 @@ def sgd_param_grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out RMSE for each (rank, max_iter) of a small grid."""
     from factorkit.operators.sgd import fold_grid
 
-    lab = ex.labelled(_usable(spark, tables_dir))
+    lab = ex.materialised_split(_usable(spark, tables_dir))
     return fold_grid(ex.train_of(lab), ex.test_of(lab), GRID_RANKS, GRID_MAX_ITERS, FROZEN)
 
 
@@ -382,7 +382,7 @@ def sgd_recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _als_split(ratings: DataFrame):
-    lab = ex.labelled(ratings)
+    lab = ex.materialised_split(ratings)
     return ex.train_of(lab), ex.test_of(lab)
 
 
