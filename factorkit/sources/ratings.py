@@ -19,20 +19,16 @@ def balanced(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one unsplittable file (a single row group) is read by
-    one task, which would then do all the per-row work (hashing, event
-    expansion, partial aggregation) alone.  Such a table is small by
-    construction; it is spread by a round-robin repartition to the default
-    parallelism and persisted, so that it is read once and, because a cached
-    relation stops filter pushdown, the per-row work runs after the spread
-    instead of being pushed back into the single scan task.  Large
+    one task, which would then do all the per-row work (event expansion,
+    joins, partial aggregation) alone.  A round-robin repartition to the
+    default parallelism spreads it; the optimizer still prunes columns and
+    pushes filters through the repartition into the Parquet scan.  Large
     multi-file tables already scan in many partitions and are returned
     untouched.
     """
-    from pyspark import StorageLevel
-
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.repartition(target)
     return df
 
 
