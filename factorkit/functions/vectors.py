@@ -47,7 +47,7 @@ def dot(a, b, rank: int | None = None) -> Column:
 
 
 def predict_or_zero(user_vec: str, item_vec: str, rank: int | None = None) -> Column:
-    """The reference scoring rule: dot product, or 0.0 when either vector is missing.
+    """The cold-start scoring rule: dot product, or 0.0 when either vector is missing.
 
     ``user_vec`` and ``item_vec`` name array columns.
     """

@@ -57,7 +57,7 @@ def rmse_where(
 
 
 def holdout_rmse(scored_test: DataFrame, total_name: str = "test_rows") -> DataFrame:
-    """rmse, scored_rows and test_rows of a scored test set under the reference rule.
+    """rmse, scored_rows and test_rows of a scored test set under the cold-start rule.
 
     Rows predicted exactly 0.0 (cold pairs) are left out; NaN predictions stay.
     """

@@ -68,7 +68,7 @@ _FINISHED_SCHEMA = "side int, id bigint, factors array<double>"
 
 @dataclass(frozen=True)
 class SGDParams:
-    """Hyperparameters of the SGD model (defaults are the classic experiment's)."""
+    """Hyperparameters of the SGD model (defaults are the standard hold-out experiment's)."""
 
     rank: int = 15
     max_iter: int = 30
@@ -272,7 +272,7 @@ def side_table(fitted: DataFrame, side: str) -> DataFrame:
 
 
 class SGDModel:
-    """Fitted factors of both sides; scores pairs with the reference rule."""
+    """Fitted factors of both sides; scores pairs with the cold-start rule (0.0 for an unfitted side)."""
 
     def __init__(self, fitted: DataFrame, params: SGDParams):
         self.fitted = fitted

@@ -108,7 +108,7 @@ def sgd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sgd_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The classic experiment: 80/20 split, SGD fit, score, drop cold pairs, RMSE."""
+    """The hold-out experiment: 80/20 split, SGD fit, score, drop cold pairs, RMSE."""
     return ex.sgd_holdout_rmse(_usable(spark, tables_dir), FROZEN)
 
 
