@@ -442,41 +442,67 @@ def fold_grid(train: DataFrame, test: DataFrame, ranks, max_iters, base: SGDPara
     return out
 
 
-def _fold_sql(side: str, passes: int, rank: int, lr: float = 0.01, reg: float = 0.1, seed: int = 42) -> str:
+_STEP_SQL = (
+    "lambda x, h: list_transform(range({rank}), lambda j: x[j + 1] + {lr} * "
+    "((h.r - list_dot_product(x, h.v)) * h.v[j + 1] - {reg} * x[j + 1]))"
+)
+
+
+def _reduce_sql(passes: int, rank: int, start: str, lr: float = 0.01, reg: float = 0.1) -> str:
+    step = _STEP_SQL.format(rank=rank, lr=lr, reg=reg)
+    return f"list_reduce(flatten(list_transform(range({passes}), lambda p: hist)), {step}, {start})"
+
+
+def _fold_sql(side: str, passes: int, rank: int, source: str = "train", seed: int = 42) -> str:
     from factorkit.operators.factors import _seeded_sql
 
-    own, other = _side_columns(side)
+    own, other = ("user_id", "item_id") if side == "user" else ("item_id", "user_id")
     other_side = "item" if side == "user" else "user"
-    step = (
-        f"lambda x, h: list_transform(range({rank}), lambda j: x[j + 1] + {lr} * "
-        f"((h.r - list_dot_product(x, h.v)) * h.v[j + 1] - {reg} * x[j + 1]))"
-    )
     return (
-        f"SELECT '{side}' AS side, id, list_reduce(flatten(list_transform(range({passes}), lambda p: hist)), "
-        f"{step}, {_seeded_sql(side, 'id', rank, seed)}) AS factors FROM ("
+        f"SELECT '{side}' AS side, id, {_reduce_sql(passes, rank, _seeded_sql(side, 'id', rank, seed))} AS factors FROM ("
         f"SELECT {own} AS id, list({{'r': rating, 'v': {_seeded_sql(other_side, other, rank, seed)}}} "
-        f"ORDER BY ts, {other}, rating) AS hist FROM train GROUP BY {own})"
+        f"ORDER BY ts, {other}, rating) AS hist FROM {source} GROUP BY {own})"
     )
 
 
-def sgd_fit_sql(passes: int = 31, rank: int = 15, sides=("user", "item")) -> str:
-    """DuckDB SQL of the frozen fit over a ``train`` relation: a sequential ``list_reduce`` per entity."""
-    return " UNION ALL ".join(_fold_sql(s, passes, rank) for s in sides)
+def sgd_fit_sql(passes: int = 31, rank: int = 15, sides=("user", "item"), source: str = "train") -> str:
+    """DuckDB SQL of the frozen fit over relation ``source``: a sequential ``list_reduce`` per entity."""
+    return " UNION ALL ".join(_fold_sql(s, passes, rank, source) for s in sides)
 
 
-def sgd_holdout_sql(passes: int = 31, rank: int = 15) -> str:
-    """DuckDB SQL body (after the train/test CTE) of the hold-out RMSE of the frozen fit."""
-    return f""", fit AS ({sgd_fit_sql(passes, rank)}),
+def _scored_sql(fit: str, rank: int, test: str = "test") -> str:
+    return f""", fit AS ({fit}),
 scored AS (
   SELECT t.user_id, t.item_id, t.rating, t.ts,
          CASE WHEN u.factors IS NULL OR i.factors IS NULL THEN 0.0
               ELSE list_sum(list_transform(range({rank}), lambda j: u.factors[j + 1] * i.factors[j + 1])) END AS prediction
-  FROM test t
+  FROM {test} t
   LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'user') u ON t.user_id = u.id
   LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'item') i ON t.item_id = i.id
 )"""
 
 
+def sgd_holdout_sql(passes: int = 31, rank: int = 15) -> str:
+    """DuckDB SQL body (after the train/test CTE) of the hold-out scoring of the frozen fit."""
+    return _scored_sql(sgd_fit_sql(passes, rank), rank)
+
+
+_SUMMARY_SQL = """
+SELECT sqrt(avg(CASE WHEN prediction <> 0.0 THEN (rating - prediction) ^ 2 END)) AS rmse,
+       count(CASE WHEN prediction <> 0.0 THEN 1 END) AS scored_rows, count(*) AS test_rows
+FROM scored"""
+
+
+def _split_cte(source_sql: str) -> str:
+    from factorkit.functions.hashing import u01_duckdb
+
+    h = u01_duckdb("42", "'split'", "user_id", "item_id")
+    return (
+        f"WITH usable AS ({source_sql}), train AS (SELECT * FROM usable WHERE {h} < 0.8), "
+        f"test AS (SELECT * FROM usable WHERE NOT ({h} < 0.8))"
+    )
+
+
 # Reference SQL (after the train/test CTE): one pass per user, and per item.
 UPDATE_USER_FACTORS_SQL = "WITH " + TRAIN_CTE_SQL + f"SELECT id AS user_id, factors FROM ({sgd_fit_sql(1, 15, ('user',))})"
 UPDATE_ITEM_FACTORS_SQL = "WITH " + TRAIN_CTE_SQL + f"SELECT id AS item_id, factors FROM ({sgd_fit_sql(1, 15, ('item',))})"
@@ -485,16 +511,89 @@ UPDATE_ITEM_FACTORS_SQL = "WITH " + TRAIN_CTE_SQL + f"SELECT id AS item_id, fact
 SGD_FIT_SQL = "WITH " + TRAIN_CTE_SQL + sgd_fit_sql(31, 15)
 
 # Reference SQL (after the train/test CTE): hold-out RMSE and the scored test rows.
-SGD_HOLDOUT_RMSE_SQL = (
-    "WITH " + TRAIN_CTE_SQL
-    + sgd_holdout_sql(31, 15)
-    + """
-SELECT sqrt(avg(CASE WHEN prediction <> 0.0 THEN (rating - prediction) ^ 2 END)) AS rmse,
-       count(CASE WHEN prediction <> 0.0 THEN 1 END) AS scored_rows, count(*) AS test_rows
-FROM scored"""
-)
+SGD_HOLDOUT_RMSE_SQL = "WITH " + TRAIN_CTE_SQL + sgd_holdout_sql(31, 15) + _SUMMARY_SQL
 SGD_HOLDOUT_PREDICTIONS_SQL = (
     "WITH " + TRAIN_CTE_SQL
     + sgd_holdout_sql(31, 15)
     + "\nSELECT user_id, item_id, rating, ts, prediction FROM scored WHERE prediction <> 0.0"
 )
+
+
+# Reference SQL (after the train/test CTE): the fitted factors in long form.
+FACTOR_TABLES_SQL = (
+    "WITH " + TRAIN_CTE_SQL + f", fit AS ({sgd_fit_sql(31, 15)}) "
+    "SELECT side, id, CAST(j - 1 AS INTEGER) AS j, factors[j] AS value FROM fit, range(1, 16) r(j)"
+)
+
+_VALID_SQL = "factors IS NOT NULL AND len(factors) = 15 AND len(list_filter(factors, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0"
+
+# Reference SQL: the frozen fit started from the valid stored vectors, on the
+# training rows whose user and item both have one.
+SGD_FIT_FROM_VECTORS_SQL = (
+    "WITH " + TRAIN_CTE_SQL
+    + f""", uv AS (SELECT user_id, factors FROM user_vectors WHERE {_VALID_SQL}),
+iv AS (SELECT item_id, factors FROM item_vectors WHERE {_VALID_SQL}),
+used AS (SELECT t.*, uv.factors AS uf, iv.factors AS vf FROM train t JOIN uv USING (user_id) JOIN iv USING (item_id)),
+uh AS (SELECT user_id AS id, any_value(uf) AS x0, list({{'r': rating, 'v': vf}} ORDER BY ts, item_id, rating) AS hist
+       FROM used GROUP BY user_id),
+ih AS (SELECT item_id AS id, any_value(vf) AS x0, list({{'r': rating, 'v': uf}} ORDER BY ts, user_id, rating) AS hist
+       FROM used GROUP BY item_id)
+SELECT 'user' AS side, id, {_reduce_sql(31, 15, 'x0')} AS factors FROM uh
+UNION ALL
+SELECT 'item' AS side, id, {_reduce_sql(31, 15, 'x0')} AS factors FROM ih"""
+)
+
+_USABLE_SQL = (
+    "SELECT user_id, item_id, rating, ts FROM ratings "
+    "WHERE rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating) AND ts IS NOT NULL"
+)
+
+# Reference SQL: the frozen fit on all usable ratings, scoring every request.
+SGD_SCORE_REQUESTS_SQL = (
+    f"WITH usable AS ({_USABLE_SQL}), fit AS ({sgd_fit_sql(31, 15, source='usable')}) "
+    """SELECT r.request_id, r.user_id, r.item_id,
+       CASE WHEN u.factors IS NULL OR i.factors IS NULL THEN 0.0
+            ELSE list_sum(list_transform(range(15), lambda j: u.factors[j + 1] * i.factors[j + 1])) END AS prediction
+FROM score_requests r
+LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'user') u ON r.user_id = u.id
+LEFT JOIN (SELECT id, factors FROM fit WHERE side = 'item') i ON r.item_id = i.id"""
+)
+
+
+def _sgd_recommend_sql(q_side: str, k: int = 10) -> str:
+    c_side = "item" if q_side == "user" else "user"
+    q_id, c_id = f"{q_side}_id", f"{c_side}_id"
+    return (
+        f"WITH usable AS ({_USABLE_SQL}), fit AS ({sgd_fit_sql(31, 15, source='usable')}), "
+        f"""s AS (SELECT q.id AS qid, c.id AS cid,
+              list_sum(list_transform(range(15), lambda j: q.factors[j + 1] * c.factors[j + 1])) AS rating
+       FROM (SELECT * FROM fit WHERE side = '{q_side}') q, (SELECT * FROM fit WHERE side = '{c_side}') c),
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY rating DESC, cid) AS rn FROM s)
+SELECT qid AS {q_id}, list({{'{c_id}': cid, 'rating': rating}} ORDER BY rn) AS recommendations
+FROM r WHERE rn <= {k} GROUP BY qid"""
+    )
+
+
+# Reference SQL (brute force over all fitted pairs): SGD top 10 on all usable ratings.
+SGD_RECOMMEND_FOR_ALL_USERS_SQL = _sgd_recommend_sql("user")
+SGD_RECOMMEND_FOR_ALL_ITEMS_SQL = _sgd_recommend_sql("item")
+
+
+def _holdout_from(source_sql: str, passes: int = 31, rank: int = 15) -> str:
+    return _split_cte(source_sql) + sgd_holdout_sql(passes, rank) + _SUMMARY_SQL
+
+
+# Reference SQL: the hold-out experiment on the stand-in ratings of the order tables.
+ORDERS_SGD_HOLDOUT_RMSE_SQL = _holdout_from(
+    "SELECT CAST(o_custkey AS INT) AS user_id, CAST(l_partkey AS INT) AS item_id, "
+    "CAST(CEIL(MAX(l_quantity) / 10) AS DOUBLE) AS rating, CAST(EPOCH(MAX(o_orderdate)) AS BIGINT) AS ts "
+    "FROM lineitem JOIN orders ON l_orderkey = o_orderkey "
+    "WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL GROUP BY 1, 2 "
+    "HAVING MAX(l_quantity) IS NOT NULL AND MAX(o_orderdate) IS NOT NULL"
+)
+
+# Reference SQL: hold-out RMSE over the small grid of ranks and pass counts.
+SGD_PARAM_GRID_RMSE_SQL = " UNION ALL ".join(
+    f"SELECT {rank} AS rank, {max_iter} AS max_iter, * FROM ({_holdout_from(_USABLE_SQL, max_iter + 1, rank)})"
+    for rank in (4, 15) for max_iter in (2, 30)
+)

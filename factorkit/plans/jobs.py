@@ -539,3 +539,11 @@ def approx_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> Data
 
     users, items = _valid_stored(spark, tables_dir)
     return approx_top_k_by_dot(users, items, TOP_K, FROZEN.rank, "user_id", "item_id")
+
+
+# Reference SQL: the 3 smallest distinct user ids and item ids of all ratings rows.
+SELECT_ID_SUBSET_SQL = """
+(SELECT 'user' AS side, user_id AS id FROM (SELECT DISTINCT user_id FROM ratings) ORDER BY user_id LIMIT 3)
+UNION ALL
+(SELECT 'item' AS side, item_id AS id FROM (SELECT DISTINCT item_id FROM ratings) ORDER BY item_id LIMIT 3)
+"""

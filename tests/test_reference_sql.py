@@ -44,3 +44,30 @@ def test_job_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     d = data_dir(scale)
     assert_same(job(spark, d), sql, d)
+
+
+def _line_holdout():
+    from factorkit.sources.rating_lines import _line_holdout_sql
+
+    return _line_holdout_sql()
+
+
+MORE = {
+    "factor_tables": (jobs.factor_tables, lambda: sgd.FACTOR_TABLES_SQL),
+    "sgd_fit_from_vectors": (jobs.sgd_fit_from_vectors, lambda: sgd.SGD_FIT_FROM_VECTORS_SQL),
+    "sgd_score_requests": (jobs.sgd_score_requests, lambda: sgd.SGD_SCORE_REQUESTS_SQL),
+    "sgd_recommend_for_all_users": (jobs.sgd_recommend_for_all_users, lambda: sgd.SGD_RECOMMEND_FOR_ALL_USERS_SQL),
+    "sgd_recommend_for_all_items": (jobs.sgd_recommend_for_all_items, lambda: sgd.SGD_RECOMMEND_FOR_ALL_ITEMS_SQL),
+    "orders_sgd_holdout_rmse": (jobs.orders_sgd_holdout_rmse, lambda: sgd.ORDERS_SGD_HOLDOUT_RMSE_SQL),
+    "sgd_param_grid_rmse": (jobs.sgd_param_grid_rmse, lambda: sgd.SGD_PARAM_GRID_RMSE_SQL),
+    "sgd_holdout_rmse_from_lines": (jobs.sgd_holdout_rmse_from_lines, _line_holdout),
+    "select_id_subset": (jobs.select_id_subset, lambda: jobs.SELECT_ID_SUBSET_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_jobs_match_reference_sql(spark, name, scale):
+    job, sql = MORE[name]
+    d = data_dir(scale)
+    assert_same(job(spark, d), sql(), d)
