@@ -10,6 +10,7 @@ from factorkit.operators import factors, scoring, sgd, split
 from factorkit.plans import jobs
 from factorkit.sources import factors as stored
 from factorkit.sources import orders, ratings
+from factorkit.sources import rating_lines as rl
 
 CASES = {
     "conform_ratings": (jobs.conform_ratings, ratings.USABLE_RATINGS_SQL),
@@ -46,12 +47,6 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert_same(job(spark, d), sql, d)
 
 
-def _line_holdout():
-    from factorkit.sources.rating_lines import _line_holdout_sql
-
-    return _line_holdout_sql()
-
-
 MORE = {
     "factor_tables": (jobs.factor_tables, lambda: sgd.FACTOR_TABLES_SQL),
     "sgd_fit_from_vectors": (jobs.sgd_fit_from_vectors, lambda: sgd.SGD_FIT_FROM_VECTORS_SQL),
@@ -60,7 +55,7 @@ MORE = {
     "sgd_recommend_for_all_items": (jobs.sgd_recommend_for_all_items, lambda: sgd.SGD_RECOMMEND_FOR_ALL_ITEMS_SQL),
     "orders_sgd_holdout_rmse": (jobs.orders_sgd_holdout_rmse, lambda: sgd.ORDERS_SGD_HOLDOUT_RMSE_SQL),
     "sgd_param_grid_rmse": (jobs.sgd_param_grid_rmse, lambda: sgd.SGD_PARAM_GRID_RMSE_SQL),
-    "sgd_holdout_rmse_from_lines": (jobs.sgd_holdout_rmse_from_lines, _line_holdout),
+    "sgd_holdout_rmse_from_lines": (jobs.sgd_holdout_rmse_from_lines, lambda: rl.SGD_HOLDOUT_RMSE_FROM_LINES_SQL),
     "select_id_subset": (jobs.select_id_subset, lambda: jobs.SELECT_ID_SUBSET_SQL),
 }
 
