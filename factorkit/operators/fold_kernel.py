@@ -177,7 +177,7 @@ def _list_array(mat, valid=None):
     return pa.ListArray.from_arrays(offsets, values, mask=mask)
 
 
-def _emit(side, ids, part, state, k, x0=None, x0_valid=None, A=None, b=None, factors=None):
+def _emit(side, ids, part, state, rank, k, passes=-1, x0=None, x0_valid=None, A=None, b=None, factors=None):
     import pyarrow as pa
 
     n = ids.shape[0]
@@ -188,41 +188,50 @@ def _emit(side, ids, part, state, k, x0=None, x0_valid=None, A=None, b=None, fac
             pa.array(ids.astype(np.int64)),
             pa.array(np.full(n, part, dtype=np.int32)),
             pa.array(np.full(n, state, dtype=np.int8)),
+            pa.array(np.full(n, rank, dtype=np.int32)),
+            pa.array(np.full(n, passes, dtype=np.int32)),
             empty if x0 is None else _list_array(x0, x0_valid),
             empty if A is None else _list_array(A.reshape(n, k * k)),
             empty if b is None else _list_array(b),
             empty if factors is None else _list_array(factors),
         ],
-        names=["side", "id", "part", "state", "x0", "a", "b", "factors"],
+        names=["side", "id", "part", "state", "rank", "passes", "x0", "a", "b", "factors"],
     )
 
 
 FINAL, PARTIAL = 0, 1
 
 
-def fold_partition(batches, part, rank, passes, decay, lr, width=BLOCK):
+def fold_partition(batches, part, ranks, passes, decay, lr, width=BLOCK):
     """Fold one range partition of entity events sorted by (side, id, kind, visit order).
 
     Every entity contributes one ``kind == 0`` row holding its starting vector,
     sorted before its ``kind == 1`` training rows (rating and counterpart
     vector ``v``).  An entity whose rows all lie in this partition is finished
-    here and emitted as a FINAL row with its fitted vector.  An entity cut by a
+    here and emitted as FINAL rows with its fitted vector.  An entity cut by a
     partition boundary (only the first and last of a partition can be) is
     emitted as a PARTIAL row holding the composed map of its rows here, plus
     its starting vector if that fell here; :func:`finish_partials` combines
     those pieces in partition order.
+
+    ``ranks`` lists model sizes to fit from the same rows, each using the
+    leading components of the vectors; ``passes`` lists pass counts, each
+    emitted from the same composed map.
     """
+    full = max(ranks)
     carry = None
 
-    def ended(c_side, c_id, has_x0, X0, A, b):
+    def ended(c_side, c_id, has_x0, X0, maps):
         out = []
         fin = np.flatnonzero(has_x0)
-        if fin.size:
-            X = apply_passes(A[fin], b[fin], X0[fin], passes)
-            out.append(_emit(c_side[fin], c_id[fin], part, FINAL, rank, factors=X))
         par = np.flatnonzero(~has_x0)
-        if par.size:
-            out.append(_emit(c_side[par], c_id[par], part, PARTIAL, rank, A=A[par], b=b[par]))
+        for r, (A, b) in zip(ranks, maps):
+            if fin.size:
+                for p in passes:
+                    X = apply_passes(A[fin], b[fin], X0[fin, :r], p)
+                    out.append(_emit(c_side[fin], c_id[fin], part, FINAL, r, r, passes=p, factors=X))
+            if par.size:
+                out.append(_emit(c_side[par], c_id[par], part, PARTIAL, r, r, A=A[par], b=b[par]))
         return out
 
     for batch in batches:
@@ -233,7 +242,7 @@ def fold_partition(batches, part, rank, passes, decay, lr, width=BLOCK):
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         kind = batch.column("kind").to_numpy(zero_copy_only=False)
         r = batch.column("rating").fill_null(0.0).to_numpy(zero_copy_only=False)
-        V = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(n, rank)
+        V = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(n, full)
 
         change = np.empty(n, dtype=bool)
         change[0] = True
@@ -245,47 +254,54 @@ def fold_partition(batches, part, rank, passes, decay, lr, width=BLOCK):
 
         init = np.flatnonzero(kind == 0)
         has_x0 = np.zeros(S, dtype=bool)
-        X0 = np.zeros((S, rank))
+        X0 = np.zeros((S, full))
         has_x0[seg[init]] = True
         X0[seg[init]] = V[init]
 
         train = kind != 0
-        A, b = segment_maps(seg[train], V[train], r[train], S, decay, lr, width)
+        maps = [segment_maps(seg[train], V[train, :k], r[train], S, decay, lr, width) for k in ranks]
 
         if carry is not None:
-            c_side, c_id, c_has, c_x0, c_A, c_b = carry
+            c_side, c_id, c_has, c_x0, c_maps = carry
             if c_side == seg_side[0] and c_id == seg_id[0]:
-                b[0] = A[0] @ c_b + b[0]
-                A[0] = A[0] @ c_A
+                for (A, b), (cA, cb) in zip(maps, c_maps):
+                    b[0] = A[0] @ cb + b[0]
+                    A[0] = A[0] @ cA
                 if c_has:
                     has_x0[0] = True
                     X0[0] = c_x0
             else:
                 yield from ended(
-                    np.array([c_side]), np.array([c_id]), np.array([c_has]),
-                    c_x0[None, :], c_A[None], c_b[None],
+                    np.array([c_side]), np.array([c_id]), np.array([c_has]), c_x0[None, :],
+                    [(cA[None], cb[None]) for cA, cb in c_maps],
                 )
         if S > 1:
-            yield from ended(seg_side[:-1], seg_id[:-1], has_x0[:-1], X0[:-1], A[:-1], b[:-1])
-        carry = (seg_side[-1], seg_id[-1], bool(has_x0[-1]), X0[-1].copy(), A[-1].copy(), b[-1].copy())
+            yield from ended(seg_side[:-1], seg_id[:-1], has_x0[:-1], X0[:-1], [(A[:-1], b[:-1]) for A, b in maps])
+        carry = (
+            seg_side[-1], seg_id[-1], bool(has_x0[-1]), X0[-1].copy(),
+            [(A[-1].copy(), b[-1].copy()) for A, b in maps],
+        )
 
     if carry is not None:
-        c_side, c_id, c_has, c_x0, c_A, c_b = carry
-        yield _emit(
-            np.array([c_side]), np.array([c_id]), part, PARTIAL, rank,
-            x0=c_x0[None, :], x0_valid=np.array([c_has]), A=c_A[None], b=c_b[None],
-        )
+        c_side, c_id, c_has, c_x0, c_maps = carry
+        for k, (cA, cb) in zip(ranks, c_maps):
+            yield _emit(
+                np.array([c_side]), np.array([c_id]), part, PARTIAL, k, k,
+                x0=c_x0[None, :k], x0_valid=np.array([c_has]), A=cA[None], b=cb[None],
+            )
 
 
-def finish_partials(pdf, rank, passes):
-    """Combine one entity's PARTIAL pieces, in partition order, and run the passes.
+def finish_partials(pdf, passes):
+    """Combine one entity's PARTIAL pieces of one rank, in partition order, and run the passes.
 
-    ``pdf`` is a pandas frame with columns side, id, part, x0, a, b; exactly
-    one piece carries the starting vector (the first, since it sorts first).
+    ``pdf`` is a pandas frame with columns side, id, rank, part, x0, a, b;
+    exactly one piece carries the starting vector (the first, since it sorts
+    first).  Emits one row per pass count.
     """
     import pandas as pd
 
     pdf = pdf.sort_values("part", kind="stable")
+    rank = int(pdf["rank"].iloc[0])
     A = np.stack([np.asarray(a, dtype=float).reshape(rank, rank) for a in pdf["a"]])
     b = np.stack([np.asarray(x, dtype=float) for x in pdf["b"]])
     starts = [x for x in pdf["x0"] if x is not None]
@@ -294,7 +310,17 @@ def finish_partials(pdf, rank, passes):
             f"entity {pdf['id'].iloc[0]} has {len(starts)} starting vectors across partitions"
         )
     At, bt = compose_ordered(A, b)
-    x = apply_passes(At[None], bt[None], np.asarray(starts[0], dtype=float)[None], passes)[0]
+    x0 = np.asarray(starts[0], dtype=float)[None]
+    rows = []
+    for p in passes:
+        rows.append(apply_passes(At[None], bt[None], x0, p)[0].tolist())
+    n = len(passes)
     return pd.DataFrame(
-        {"side": [int(pdf["side"].iloc[0])], "id": [int(pdf["id"].iloc[0])], "factors": [x.tolist()]}
+        {
+            "side": [int(pdf["side"].iloc[0])] * n,
+            "id": [int(pdf["id"].iloc[0])] * n,
+            "rank": [rank] * n,
+            "passes": list(passes),
+            "factors": rows,
+        }
     )

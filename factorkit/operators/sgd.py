@@ -57,13 +57,15 @@ _STAGE_SCHEMA = T.StructType(
         T.StructField("id", T.LongType()),
         T.StructField("part", T.IntegerType()),
         T.StructField("state", T.ByteType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("passes", T.IntegerType()),
         T.StructField("x0", T.ArrayType(T.DoubleType())),
         T.StructField("a", T.ArrayType(T.DoubleType())),
         T.StructField("b", T.ArrayType(T.DoubleType())),
         T.StructField("factors", T.ArrayType(T.DoubleType())),
     ]
 )
-_FINISHED_SCHEMA = "side int, id bigint, factors array<double>"
+_FINISHED_SCHEMA = "side int, id bigint, rank int, passes int, factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -212,14 +214,18 @@ def fold(
     return fitted
 
 
-def _run_fold(stream: DataFrame, params: SGDParams, passes: int) -> DataFrame:
+def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pass_counts=None):
     """Fold a sorted stream of (side, id, kind, rating, v) rows.
 
     Returns the persisted ``(side, id, factors)`` result, not yet
     materialised, and the persisted per-partition stage it is built from;
-    unpersist the stage once the result has been computed.
+    unpersist the stage once the result has been computed.  With ``ranks``
+    and ``pass_counts`` the result holds one row per entity, rank and pass
+    count, with columns rank and passes added.
     """
-    rank = params.rank
+    multi = ranks is not None
+    ranks = tuple(ranks) if multi else (params.rank,)
+    pass_counts = tuple(pass_counts) if multi else (passes,)
     decay = 1.0 - params.step_size * params.reg_param
     lr = params.step_size
 
@@ -227,24 +233,26 @@ def _run_fold(stream: DataFrame, params: SGDParams, passes: int) -> DataFrame:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        yield from fold_kernel.fold_partition(batches, part, rank, passes, decay, lr)
+        yield from fold_kernel.fold_partition(batches, part, ranks, pass_counts, decay, lr)
 
     def finish(pdf):
-        return fold_kernel.finish_partials(pdf, rank, passes)
+        return fold_kernel.finish_partials(pdf, pass_counts)
 
     staged = stream.mapInArrow(run, _STAGE_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    finals = staged.where(F.col("state") == fold_kernel.FINAL).select("side", "id", "factors")
+    finals = staged.where(F.col("state") == fold_kernel.FINAL).select("side", "id", "rank", "passes", "factors")
     pieces = (
         staged.where(F.col("state") == fold_kernel.PARTIAL)
-        .select("side", "id", "part", "x0", "a", "b")
-        .groupBy("side", "id")
+        .select("side", "id", "rank", "part", "x0", "a", "b")
+        .groupBy("side", "rank", "id")
         .applyInPandas(finish, _FINISHED_SCHEMA)
     )
+    extra = ["rank", "passes"] if multi else []
     fitted = (
         finals.unionByName(pieces)
         .select(
             F.when(F.col("side") == 0, F.lit("user")).otherwise(F.lit("item")).alias("side"),
             F.col("id"),
+            *extra,
             F.col("factors"),
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -422,24 +430,48 @@ def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds:
 
 
 def fold_grid(train: DataFrame, test: DataFrame, ranks, max_iters, base: SGDParams = SGDParams()) -> DataFrame:
-    """Hold-out RMSE of the frozen model for every (rank, max_iter) pair.
-
-    One row per grid point: rank, max_iter, rmse, scored_rows, test_rows.
-    Each point is its own fit; the fitted tables stay persisted until the
-    caller's action has scored them.
+    """Hold-out RMSE of the frozen model for every (rank, max_iter) pair, from one fold.
+
+    Seeded starting vectors of a smaller rank are the leading components of
+    those of the largest, and a pass count is only the number of times the
+    composed map is applied, so one shuffle of the training rows and one
+    kernel pass fit every grid point.  Scoring fans each test row out to the
+    grid points with ``explode`` and joins the fitted tables on
+    (id, rank, passes).  One row per grid point: rank, max_iter, rmse,
+    scored_rows, test_rows.
     """
-    from factorkit.operators.scoring import holdout_rmse
-
-    out = None
-    for rank in ranks:
-        for max_iter in max_iters:
-            params = SGDParams(rank=rank, max_iter=max_iter, reg_param=base.reg_param, step_size=base.step_size, seed=base.seed)
-            model = SGDModel(fold(train, params), params)
-            row = holdout_rmse(model.transform(test)).select(
-                F.lit(rank).alias("rank"), F.lit(max_iter).alias("max_iter"), "rmse", "scored_rows", "test_rows"
-            )
-            out = row if out is None else out.unionByName(row)
-    return out
+    ranks, max_iters = tuple(ranks), tuple(max_iters)
+    top = SGDParams(rank=max(ranks), max_iter=max(max_iters), reg_param=base.reg_param,
+                    step_size=base.step_size, seed=base.seed)
+    rows = train.select("user_id", "item_id", "rating", "ts").persist(StorageLevel.MEMORY_AND_DISK)
+    stream = _stream(rows, ("user", "item"), Seeded(base.seed), top.rank)
+    fitted, staged = _run_fold(stream, top, top.passes, ranks=ranks, pass_counts=[m + 1 for m in max_iters])
+    require_finite(fitted)
+    staged.unpersist()
+    rows.unpersist()
+
+    points = F.array(*[F.struct(F.lit(r).alias("rank"), F.lit(m + 1).alias("passes")) for r in ranks for m in max_iters])
+    fanned = test.select("user_id", "item_id", "rating", F.explode(points).alias("g")).select(
+        "user_id", "item_id", "rating", "g.rank", "g.passes"
+    )
+    users = fitted.where(F.col("side") == "user").select(
+        F.col("id").alias("user_id"), "rank", "passes", F.col("factors").alias("uf")
+    )
+    items = fitted.where(F.col("side") == "item").select(
+        F.col("id").alias("item_id"), "rank", "passes", F.col("factors").alias("vf")
+    )
+    scored = fanned.join(users, ["user_id", "rank", "passes"], "left").join(items, ["item_id", "rank", "passes"], "left")
+    prediction = F.when(F.col("uf").isNull() | F.col("vf").isNull(), F.lit(0.0)).otherwise(
+        F.aggregate(F.zip_with("uf", "vf", lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
+    )
+    scored = scored.withColumn("prediction", prediction)
+    err = F.col("rating") - F.col("prediction")
+    keep = F.col("prediction") != F.lit(0.0)
+    return scored.groupBy("rank", (F.col("passes") - 1).alias("max_iter")).agg(
+        F.sqrt(F.avg(F.when(keep, err * err))).alias("rmse"),
+        F.count(F.when(keep, F.lit(1))).alias("scored_rows"),
+        F.count(F.lit(1)).alias("test_rows"),
+    )
 
 
 _STEP_SQL = (
