@@ -123,3 +123,27 @@ def test_alternating_resumes_after_stop(spark, tmp_path):
     one = as_dict(fold_alternating(train, params, str(tmp_path / "c"), rounds=1))
     assert all(one[("user", u)] == pytest.approx(frozen[("user", u)], abs=1e-12) for u in range(12))
     assert any(one[k] != pytest.approx(frozen[k], abs=1e-9) for k in one if k[0] == "item")
+
+
+def test_planted_structure_frozen_and_alternating(spark, tmp_path):
+    """On ratings with real rank-2 structure the alternating scheme recovers it; the frozen one cannot."""
+    from conftest import data_dir
+    from factorkit.functions.hashing import u01
+    from factorkit.operators.scoring import holdout_rmse
+    from factorkit.operators.sgd import SGDModel
+    from factorkit.plans import experiments as ex
+    from factorkit.plans import jobs
+
+    d = data_dir("sf0.001")
+    keys = jobs.order_lines_as_ratings(spark, d).where("rating IS NOT NULL AND ts IS NOT NULL")
+    planted = keys.select(
+        "user_id", "item_id", "ts",
+        (F.lit(1.0) + F.lit(2.0) * sum(u01(7, "'user'", "user_id", j) * u01(7, "'item'", "item_id", j) for j in range(2))).alias("rating"),
+    )
+    lab = ex.labelled(planted)
+    train, test = ex.train_of(lab), ex.test_of(lab)
+    params = SGDParams()
+    frozen = holdout_rmse(SGDModel(fold(train, params), params).transform(test)).first()
+    alternating = holdout_rmse(SGDModel(fold_alternating(train, params, str(tmp_path / "alt")), params).transform(test)).first()
+    assert frozen.rmse == pytest.approx(1.078560, abs=5e-7)
+    assert alternating.rmse == pytest.approx(0.240407, abs=5e-7)
