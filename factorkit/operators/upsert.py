@@ -58,15 +58,18 @@ def update_candidates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge(candidates: DataFrame) -> DataFrame:
-    """The winning candidate of every pair (tombstones included), in state layout."""
-    key = F.struct(
+def merge_key():
+    """The struct whose maximum picks a pair's winner (payload fields ride along)."""
+    return F.struct(
         F.col("ts"), F.col("is_update"), F.col("update_id"),
         F.coalesce(F.col("rating"), F.lit(float("-inf"))).alias("rating_key"),
         F.col("rating"), F.col("withdrawn"),
     )
-    w = candidates.groupBy("user_id", "item_id").agg(F.max(key).alias("w"))
-    return w.select(
+
+
+def unpack(winners: DataFrame) -> DataFrame:
+    """``(user_id, item_id, w)`` rows of winning keys back in state layout."""
+    return winners.select(
         "user_id", "item_id",
         F.col("w.ts").alias("ts"), F.col("w.is_update").alias("is_update"),
         F.col("w.update_id").alias("update_id"), F.col("w.rating").alias("rating"),
@@ -74,6 +77,11 @@ def merge(candidates: DataFrame) -> DataFrame:
     )
 
 
+def merge(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of every pair (tombstones included), in state layout."""
+    return unpack(candidates.groupBy("user_id", "item_id").agg(F.max(merge_key()).alias("w")))
+
+
 def published(state: DataFrame) -> DataFrame:
     """The ratings table a reader sees: one row per pair that is not withdrawn."""
     return state.where(~F.col("withdrawn")).select("user_id", "item_id", "rating", "ts")

@@ -527,10 +527,10 @@ def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFr
     from factorkit.streaming import jobs as sj
 
     root = fresh_dir(spark, "stream_upsert")
-    sj.start_upsert_state(_usable(spark, tables_dir), f"{root}/state")
-    q = sj.stream_upsert_rating_updates(_table_stream(spark, tables_dir, "rating_updates"), f"{root}/state", f"{root}/_checkpoint")
+    sj.start_upsert_state(_usable(spark, tables_dir), root)
+    q = sj.stream_upsert_rating_updates(_table_stream(spark, tables_dir, "rating_updates"), root, f"{root}/_checkpoint")
     sj.run_available(q)
-    return sj.current_ratings(spark, f"{root}/state")
+    return sj.current_ratings(spark, root)
 
 
 def approx_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:010d}"
 

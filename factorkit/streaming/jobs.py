@@ -85,37 +85,55 @@ def stream_score_requests(
 
 
 def stream_upsert_rating_updates(
-    updates: DataFrame, state_root: str, checkpoint: str, available_now: bool = True
+    updates: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Apply arriving change messages to the versioned merge state under ``state_root``.
-
-    Version 0 must exist (see :func:`start_upsert_state`).  Micro-batch b
-    reads version b and writes version b + 1, so a replayed batch rewrites
-    the same version from the same input.
+    """Apply arriving change messages by event time; readers see the merge of base and changes.
+
+    A streaming aggregation keeps, per (user, item) pair, the winning update
+    so far (the maximum merge key, see :mod:`factorkit.operators.upsert`) in
+    Spark's checkpointed state store; every micro-batch emits only the pairs
+    it changed and appends them to ``<root>/changes/batch=<id>``, overwriting
+    that folder if the batch is replayed.  Work per micro-batch is
+    proportional to its messages, not to the table.  A late message with an
+    older event time loses the maximum and leaves its pair as it was.
+    :func:`start_upsert_state` writes the base table once;
+    :func:`current_ratings` merges base and changes.
     """
-    from factorkit.operators.upsert import apply_to_state
+    from factorkit.operators.upsert import merge_key, update_candidates
+
+    cands = update_candidates(updates)
+    winners = cands.groupBy("user_id", "item_id").agg(F.max(merge_key()).alias("w"))
 
     def write(batch: DataFrame, batch_id: int):
-        spark = batch.sparkSession
-        current = versions.read_version(spark, state_root, batch_id)
-        versions.write_version(apply_to_state(current, batch), state_root, batch_id + 1)
+        from factorkit.operators.upsert import unpack
 
-    w = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        unpack(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+
+    w = winners.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def start_upsert_state(usable: DataFrame, state_root: str) -> None:
-    """Write version 0 of the merge state from the usable ratings, unless it exists."""
+def start_upsert_state(usable: DataFrame, root: str) -> None:
+    """Write the base merge state (``<root>/base``) from the usable ratings, unless it exists."""
     from factorkit.operators.upsert import merge, ratings_candidates
 
     spark = usable.sparkSession
-    if 0 not in versions.committed_versions(spark, state_root):
-        versions.write_version(merge(ratings_candidates(usable)), state_root, 0)
+    if 0 not in versions.committed_versions(spark, f"{root}/base"):
+        versions.write_version(merge(ratings_candidates(usable)), f"{root}/base", 0)
 
 
-def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    """The published ratings table of the latest committed merge state."""
-    from factorkit.operators.upsert import published
+def current_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The published ratings: base state and every committed change merged per pair.
 
-    return published(versions.read_version(spark, state_root))
+    The merge is one aggregation with map-side partial aggregation; running
+    the batch upsert over the same inputs writes the same table compacted.
+    """
+    from factorkit.operators.upsert import STATE_COLUMNS, merge, published
+
+    base = versions.read_version(spark, f"{root}/base")
+    fs_changes = f"{root}/changes"
+    if versions.path_exists(spark, fs_changes):
+        changes = spark.read.parquet(fs_changes).select(*STATE_COLUMNS)
+        base = base.select(*STATE_COLUMNS).unionByName(changes)
+    return published(merge(base))

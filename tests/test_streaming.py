@@ -79,6 +79,8 @@ def test_stream_upsert_survives_restart(spark, base, updates, tmp_path):
     landed = land(updates, str(tmp_path / "landed"), 4)
     src, state, ck = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ck")
     sj.start_upsert_state(base, state)
+    # before any message: the base table
+    assert sorted(sj.current_ratings(spark, state).collect()) == sorted(upsert.published(upsert.merge(upsert.ratings_candidates(base))).collect())
     copy_into(spark, landed[:2], src)
     stream = sj.file_stream(spark, src, updates.schema, max_files=1)
     sj.run_available(sj.stream_upsert_rating_updates(stream, state, ck))
