@@ -364,6 +364,7 @@ def _fold_prepared(prepared: DataFrame, users: DataFrame, items: DataFrame, side
 
     A broadcast hash join streams the prepared rows through in their stored
     order, so the sort made once still holds when the kernel reads them.
+    Returns the persisted result and stage, as :func:`_run_fold` does.
     """
     vec = _vector_table(users, items)
     rows = prepared.where(F.col("side") == SIDE_CODES[side])
@@ -373,10 +374,7 @@ def _fold_prepared(prepared: DataFrame, users: DataFrame, items: DataFrame, side
     joined = rows.join(
         F.broadcast(vec), (rows["_want_side"] == vec["_vside"]) & (rows["_want_key"] == vec["_key"])
     ).select("side", "id", "kind", "rating", "v")
-    fitted, staged = _run_fold(joined, params, passes)
-    fitted.count()
-    staged.unpersist()
-    return fitted
+    return _run_fold(joined, params, passes)
 
 
 def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds: int | None = None) -> DataFrame:
@@ -408,11 +406,13 @@ def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds:
     small = current.count() * (8 * params.rank + 16) <= VECTOR_BROADCAST_BYTES
     for r in range(done + 1, rounds + 1):
         users, items = side_table(current, "user"), side_table(current, "item")
+        stages = []
         if small:
             if prepared is None:
                 prepared = prepared_events(train)
-            new_users = _fold_prepared(prepared, users, items, "user", params, 1)
-            new_items = _fold_prepared(prepared, side_table(new_users, "user"), items, "item", params, 1)
+            new_users, st_u = _fold_prepared(prepared, users, items, "user", params, 1)
+            new_items, st_i = _fold_prepared(prepared, side_table(new_users, "user"), items, "item", params, 1)
+            stages = [st_u, st_i]
         else:
             new_users = fold(train, params, Supplied(users, items), sides=("user",), passes=1, check=False)
             new_items = fold(
@@ -420,8 +420,8 @@ def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds:
             )
         path = f"{save_dir}/round={r:04d}"
         new_users.unionByName(new_items).write.mode("overwrite").parquet(path)
-        new_users.unpersist()
-        new_items.unpersist()
+        for df in [new_users, new_items, *stages]:
+            df.unpersist()
         current = spark.read.parquet(path)
     if prepared is not None:
         prepared.unpersist()
