@@ -50,6 +50,7 @@ ship_by_value(fold_kernel)
 
 SIDE_CODES = {"user": 0, "item": 1}
 ORDER_COLUMNS = ("side", "id", "kind", "ts", "other", "rating")
+EVENTS_PER_PARTITION = 500_000
 
 _STAGE_SCHEMA = T.StructType(
     [
@@ -136,7 +137,17 @@ def _both_sides(train: DataFrame) -> DataFrame:
     )
 
 
-def _stream(train: DataFrame, sides, init, rank: int) -> DataFrame:
+def fold_partitions(spark, n_events: int) -> int:
+    """Range partitions for ``n_events`` fold events: about EVENTS_PER_PARTITION each, at least one per core.
+
+    Chosen from the data rather than ``spark.sql.shuffle.partitions``
+    because the fold's output is persisted, and AQE does not coalesce the
+    partitioning of a cached plan.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-n_events // EVENTS_PER_PARTITION))
+
+
+def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None = None) -> DataFrame:
     """Start rows and events with vectors attached, range-partitioned and sorted.
 
     Vectors live in one table ``(_vside, _key, v)`` over both sides.  Seeded
@@ -178,7 +189,9 @@ def _stream(train: DataFrame, sides, init, rank: int) -> DataFrame:
         vec, (events["_cside"] == vec["_vside"]) & (events["other"] == vec["_key"])
     ).select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating", "v")
     stream = start_rows.unionByName(event_rows)
-    stream = stream.repartitionByRange(*ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
+    if num_partitions is None:
+        num_partitions = fold_partitions(train.sparkSession, 2 * train.count())
+    stream = stream.repartitionByRange(num_partitions, *ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
     return stream.select("side", "id", "kind", "rating", "v")
 
 
@@ -203,8 +216,9 @@ def fold(
     # partitioner's sample; persisting their 4-column projection computes the
     # source (and its split filter) once for all of them.
     rows = train.select("user_id", "item_id", "rating", "ts").persist(StorageLevel.MEMORY_AND_DISK)
-    stream = _stream(rows, sides, init, params.rank)
-    fitted, staged = _run_fold(stream, params, passes)
+    n_parts = fold_partitions(train.sparkSession, len(sides) * rows.count())
+    stream = _stream(rows, sides, init, params.rank, n_parts)
+    fitted, staged = _run_fold(stream, params, passes, pieces_partitions=n_parts)
     if check:
         require_finite(fitted)
     else:
@@ -214,7 +228,7 @@ def fold(
     return fitted
 
 
-def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pass_counts=None):
+def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pass_counts=None, pieces_partitions=None):
     """Fold a sorted stream of (side, id, kind, rating, v) rows.
 
     Returns the persisted ``(side, id, factors)`` result, not yet
@@ -240,9 +254,12 @@ def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pas
 
     staged = stream.mapInArrow(run, _STAGE_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     finals = staged.where(F.col("state") == fold_kernel.FINAL).select("side", "id", "rank", "passes", "factors")
+    # At most two pieces per range partition: a small hash partitioning suffices.
+    n_small = max(1, min(pieces_partitions or 1, stream.sparkSession.sparkContext.defaultParallelism))
     pieces = (
         staged.where(F.col("state") == fold_kernel.PARTIAL)
         .select("side", "id", "rank", "part", "x0", "a", "b")
+        .repartition(n_small, "side", "rank", "id")
         .groupBy("side", "rank", "id")
         .applyInPandas(finish, _FINISHED_SCHEMA)
     )
@@ -347,7 +364,8 @@ def prepared_events(train: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("other"), F.lit(None).cast("double").alias("rating"),
     )
     events = both.select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating")
-    stream = starts.unionByName(events).repartitionByRange(*ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
+    n_parts = fold_partitions(train.sparkSession, 2 * train.count())
+    stream = starts.unionByName(events).repartitionByRange(n_parts, *ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
     return stream.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -374,7 +392,7 @@ def _fold_prepared(prepared: DataFrame, users: DataFrame, items: DataFrame, side
     joined = rows.join(
         F.broadcast(vec), (rows["_want_side"] == vec["_vside"]) & (rows["_want_key"] == vec["_key"])
     ).select("side", "id", "kind", "rating", "v")
-    return _run_fold(joined, params, passes)
+    return _run_fold(joined, params, passes, pieces_partitions=prepared.rdd.getNumPartitions())
 
 
 def fold_alternating(train: DataFrame, params: SGDParams, save_dir: str, rounds: int | None = None) -> DataFrame:
@@ -444,8 +462,11 @@ def fold_grid(train: DataFrame, test: DataFrame, ranks, max_iters, base: SGDPara
     top = SGDParams(rank=max(ranks), max_iter=max(max_iters), reg_param=base.reg_param,
                     step_size=base.step_size, seed=base.seed)
     rows = train.select("user_id", "item_id", "rating", "ts").persist(StorageLevel.MEMORY_AND_DISK)
-    stream = _stream(rows, ("user", "item"), Seeded(base.seed), top.rank)
-    fitted, staged = _run_fold(stream, top, top.passes, ranks=ranks, pass_counts=[m + 1 for m in max_iters])
+    n_parts = fold_partitions(train.sparkSession, 2 * rows.count())
+    stream = _stream(rows, ("user", "item"), Seeded(base.seed), top.rank, n_parts)
+    fitted, staged = _run_fold(
+        stream, top, top.passes, ranks=ranks, pass_counts=[m + 1 for m in max_iters], pieces_partitions=n_parts
+    )
     require_finite(fitted)
     staged.unpersist()
     rows.unpersist()

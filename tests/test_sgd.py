@@ -89,11 +89,15 @@ def test_hot_entity_cut_across_partitions(spark):
     params = SGDParams(rank=rank, max_iter=4, step_size=0.02, reg_param=0.1)
     train = spark.createDataFrame(rows, SCHEMA).repartition(5)
     init = Supplied(vectors(spark, list(uvec.items()), "user_id"), vectors(spark, list(ivec.items()), "item_id"))
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    from factorkit.operators import sgd as sgd_module
+
+    saved = sgd_module.EVENTS_PER_PARTITION
+    sgd_module.EVENTS_PER_PARTITION = 150  # about 23 range partitions: the hot item spans many
     try:
+        assert sgd_module.fold_partitions(spark, 2 * len(rows)) > 20
         got = as_dict(fold(train, params, init))
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        sgd_module.EVENTS_PER_PARTITION = saved
     want = brute_fit(rows, uvec, ivec, params)
     assert set(got) == set(want)
     for key in want:
