@@ -60,7 +60,11 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos") -> DataFra
     from per-partition counts (one small row per partition), so no task ever
     holds more than its own partition.
     """
-    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The ranged rows are persisted, and AQE leaves a cached plan's
+    # partitioning alone, so the partition count follows the data.
+    rows_per_partition = 1_000_000
+    n = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_partition))
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     mid = F.monotonically_increasing_id()
     local = ranged.select(
         "*",
