@@ -62,7 +62,10 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos") -> DataFra
     """
     # The ranged rows are persisted, and AQE leaves a cached plan's
     # partitioning alone, so the partition count follows the data.
+    # Counting a persisted copy computes the source once for the count and the
+    # range partitioner's sample alike.
     rows_per_partition = 1_000_000
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_partition))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     mid = F.monotonically_increasing_id()
@@ -71,6 +74,8 @@ def global_positions(df: DataFrame, order_cols, pos_col: str = "pos") -> DataFra
         F.shiftright(mid, 33).alias("_part"),
         mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_idx"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    local.count()
+    df.unpersist()
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
