@@ -164,7 +164,9 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
             F.col("side").alias("_vside"), F.col("id").alias("_key"),
             seeded_vector(init.seed, "CASE WHEN side = 0 THEN 'user' ELSE 'item' END", "id", rank).alias("v"),
         )
-        starts = vec.where(F.col("_vside").isin(codes))
+        # With both sides fitted no filter is needed, which lets the plan reuse
+        # one distinct-id aggregation for the vectors and the start rows.
+        starts = vec if set(codes) == {0, 1} else vec.where(F.col("_vside").isin(codes))
     elif isinstance(init, Supplied):
         vec = init.users.select(
             F.lit(0).alias("_vside"), F.col("user_id").cast("bigint").alias("_key"), F.col("factors").alias("v")
@@ -184,7 +186,8 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
         F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("bigint").alias("other"),
         F.lit(None).cast("double").alias("rating"), "v",
     )
-    events = both.where(F.col("side").isin(codes)).withColumn("_cside", F.lit(1) - F.col("side"))
+    events = both if set(codes) == {0, 1} else both.where(F.col("side").isin(codes))
+    events = events.withColumn("_cside", F.lit(1) - F.col("side"))
     event_rows = events.join(
         vec, (events["_cside"] == vec["_vside"]) & (events["other"] == vec["_key"])
     ).select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating", "v")
