@@ -113,10 +113,6 @@ class Supplied:
     items: DataFrame
 
 
-def _side_columns(side: str):
-    return ("user_id", "item_id") if side == "user" else ("item_id", "user_id")
-
-
 def _both_sides(train: DataFrame) -> DataFrame:
     """Each rating as two events, one per side, from a single scan of ``train``."""
     return train.select(

@@ -63,8 +63,3 @@ def sgd_holdout_predictions(ratings: DataFrame, params: SGDParams = SGDParams(),
     return scored.where(F.col("prediction") != F.lit(0.0)).select(
         "user_id", "item_id", "rating", "ts", "prediction"
     )
-
-
-def model_holdout_rmse(model: SGDModel, ratings: DataFrame, seed: int = 42) -> DataFrame:
-    lab = labelled(ratings, seed)
-    return holdout_rmse(model.transform(test_of(lab)))
