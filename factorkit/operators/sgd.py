@@ -51,6 +51,7 @@ ship_by_value(fold_kernel)
 SIDE_CODES = {"user": 0, "item": 1}
 ORDER_COLUMNS = ("side", "id", "kind", "ts", "other", "rating")
 EVENTS_PER_PARTITION = 500_000
+VECTOR_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _STAGE_SCHEMA = T.StructType(
     [
@@ -148,9 +149,11 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
 
     Vectors live in one table ``(_vside, _key, v)`` over both sides.  Seeded
     vectors are hashed once per distinct (side, id).  An event on side s takes
-    its counterpart's vector from side 1 - s through one equi-join on
-    (side, id); AQE broadcasts the vector side when it is small at run time
-    and splits skewed partitions (the hot item) otherwise.
+    its counterpart's vector from side 1 - s.  When that side's table fits
+    the broadcast budget (checked by counting it) the vector is attached after
+    the sort, so the shuffle carries ids and ratings only; otherwise an
+    equi-join attaches it before the shuffle, and AQE splits skewed join
+    partitions (the hot item).
     """
     codes = [SIDE_CODES[s] for s in sides]
     both = _both_sides(train)
@@ -182,15 +185,42 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
         F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("bigint").alias("other"),
         F.lit(None).cast("double").alias("rating"), "v",
     )
-    events = both if set(codes) == {0, 1} else both.where(F.col("side").isin(codes))
-    events = events.withColumn("_cside", F.lit(1) - F.col("side"))
-    event_rows = events.join(
-        vec, (events["_cside"] == vec["_vside"]) & (events["other"] == vec["_key"])
-    ).select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating", "v")
-    stream = start_rows.unionByName(event_rows)
+    # Sides whose events get their counterpart's vector after the sort: those
+    # whose counterpart table fits the broadcast budget (usually the item
+    # catalog).  Their events cross the range shuffle without vectors.
+    sizes = {r["_vside"]: r["n"] for r in vec.groupBy("_vside").agg(F.count(F.lit(1)).alias("n")).collect()}
+    late = [c for c in codes if sizes.get(1 - c, 0) * (8 * rank + 16) <= VECTOR_BROADCAST_BYTES]
+    early = [c for c in codes if c not in late]
+    parts = [start_rows]
+    if early:
+        ev = both.where(F.col("side").isin(early)).withColumn("_cside", F.lit(1) - F.col("side"))
+        parts.append(
+            ev.join(vec, (ev["_cside"] == vec["_vside"]) & (ev["other"] == vec["_key"]))
+            .select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating", "v")
+        )
+    if late:
+        ev = both.where(F.col("side").isin(late))
+        parts.append(
+            ev.select("side", "id", F.lit(1).alias("kind"), "ts", "other", "rating",
+                      F.lit(None).cast("array<double>").alias("v"))
+        )
+    stream = parts[0]
+    for part in parts[1:]:
+        stream = stream.unionByName(part)
     if num_partitions is None:
         num_partitions = fold_partitions(train.sparkSession, 2 * train.count())
-    stream = stream.repartitionByRange(num_partitions, *ORDER_COLUMNS).sortWithinPartitions(*ORDER_COLUMNS)
+    stream = stream.repartitionByRange(num_partitions, *ORDER_COLUMNS)
+    if late:
+        # A broadcast join keeps the range partitioning; the sort follows it,
+        # since Spark drops a partition-local sort placed below a join.
+        small = vec.where(F.col("_vside").isin([1 - c for c in late])).select(
+            F.col("_vside").alias("_bside"), F.col("_key").alias("_bkey"), F.col("v").alias("_bv")
+        )
+        stream = stream.withColumn("_want", F.when(F.col("kind") == 1, F.lit(1) - F.col("side")))
+        stream = stream.join(
+            F.broadcast(small), (stream["_want"] == small["_bside"]) & (stream["other"] == small["_bkey"]), "left"
+        ).withColumn("v", F.coalesce(F.col("v"), F.col("_bv")))
+    stream = stream.sortWithinPartitions(*ORDER_COLUMNS)
     return stream.select("side", "id", "kind", "rating", "v")
 
 
@@ -348,9 +378,6 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-VECTOR_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
 def prepared_events(train: DataFrame) -> DataFrame:
     """Start rows and events of both sides without vectors, range-partitioned, sorted, persisted.
 
