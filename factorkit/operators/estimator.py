@@ -15,7 +15,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorkit.operators.sgd import SGDParams, fold, fold_alternating, side_table
+from factorkit.operators.sgd import SGDParams, fold, fold_alternating, side_table, without_time
 
 
 class _SGDParams(Params):
@@ -96,6 +96,9 @@ class SGDFactorization(Estimator, _SGDParams):
         self._set(**kwargs)
 
     def _fit(self, dataset: DataFrame) -> SGDFactorizationModel:
+        timed = self.isSet(self.timeCol) or self.getOrDefault(self.timeCol) in dataset.columns
+        if not timed:  # a time column that was asked for by name must exist
+            dataset = without_time(dataset).withColumnRenamed("ts", self.getOrDefault(self.timeCol))
         cols = [self.getOrDefault(p) for p in (self.userCol, self.itemCol, self.ratingCol, self.timeCol)]
         missing = [c for c in cols if c not in dataset.columns]
         if missing:

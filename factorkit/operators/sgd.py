@@ -220,14 +220,21 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
         stream = stream.join(
             F.broadcast(small), (stream["_want"] == small["_bside"]) & (stream["other"] == small["_bkey"]), "left"
         ).withColumn("v", F.coalesce(F.col("v"), F.col("_bv")))
+        # A rating whose counterpart has no vector drops out, as it does in the joins above.
+        stream = stream.where((F.col("kind") == 0) | F.col("v").isNotNull())
     stream = stream.sortWithinPartitions(*ORDER_COLUMNS)
     return stream.select("side", "id", "kind", "rating", "v")
 
 
+def without_time(ratings: DataFrame) -> DataFrame:
+    """Training rows for ratings that carry no time: visited by counterpart id and rating."""
+    return ratings.withColumn("ts", F.lit(0).cast("bigint"))
+
+
 def fold(
     train: DataFrame,
     params: SGDParams,
-    init=Seeded(),
+    init=None,
     sides=("user", "item"),
     passes: int | None = None,
     check: bool = True,
@@ -236,11 +243,14 @@ def fold(
 
     ``train`` has columns user_id, item_id, rating, ts.  Each side in
     ``sides`` makes ``passes`` passes (default ``params.passes``) against
-    the other side's starting vectors.  The result is persisted and, with
+    the other side's starting vectors, by default those that ``params.seed``
+    gives; a rating whose counterpart has none of the ``Supplied`` vectors is
+    left out.  The result is persisted and, with
     ``check``, verified to hold only finite components (a diverging step
     size fails the job instead of publishing NaNs).
     """
     passes = params.passes if passes is None else passes
+    init = Seeded(params.seed) if init is None else init
     # The training rows feed the distinct ids, the events and the range
     # partitioner's sample; persisting their 4-column projection computes the
     # source (and its split filter) once for all of them.
@@ -514,11 +524,14 @@ def fold_grid(train: DataFrame, test: DataFrame, ranks, max_iters, base: SGDPara
     scored = scored.withColumn("prediction", prediction)
     err = F.col("rating") - F.col("prediction")
     keep = F.col("prediction") != F.lit(0.0)
-    return scored.groupBy("rank", (F.col("passes") - 1).alias("max_iter")).agg(
+    found = scored.groupBy("rank", (F.col("passes") - 1).alias("max_iter")).agg(
         F.sqrt(F.avg(F.when(keep, err * err))).alias("rmse"),
         F.count(F.when(keep, F.lit(1))).alias("scored_rows"),
         F.count(F.lit(1)).alias("test_rows"),
     )
+    # Every grid point has a row, even when there is nothing to test on.
+    grid = train.sparkSession.createDataFrame([(r, m) for r in ranks for m in max_iters], "rank int, max_iter int")
+    return F.broadcast(grid).join(found, ["rank", "max_iter"], "left").fillna(0, ["scored_rows", "test_rows"])
 
 
 _STEP_SQL = (

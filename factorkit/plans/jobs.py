@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorkit.operators import factors as fac
 from factorkit.operators import scoring
-from factorkit.operators.sgd import SGDParams, Seeded, Supplied, fold, side_table
+from factorkit.operators.sgd import SGDParams, Seeded, Supplied, fold, side_table, without_time
 from factorkit.plans import experiments as ex
 from factorkit.sources.orders import order_lines_as_ratings as _order_lines_as_ratings
 from factorkit.sources.ratings import conform_ratings as _conform, load_table
@@ -122,6 +122,18 @@ def orders_sgd_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.sgd_holdout_rmse(r, FROZEN)
 
 
+def sgd_holdout_rmse_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold-out experiment on the ratings as they stand after the change feed is merged."""
+    return ex.sgd_holdout_rmse(upsert_rating_updates(spark, tables_dir), FROZEN)
+
+
+def sgd_fit_without_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SGD factors from all finite ratings, visited by counterpart id and rating because no time is known."""
+    rated = load_table(spark, tables_dir, "ratings").select("user_id", "item_id", "rating")
+    finite = rated.where(F.col("rating").isNotNull() & (F.abs("rating") < F.lit(float("inf"))) & ~F.isnan("rating"))
+    return fold(without_time(finite), FROZEN)
+
+
 def training_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.training_mean_rmse(ex.labelled(_usable(spark, tables_dir)))
 
@@ -415,6 +427,14 @@ def _als_holdout(ratings: DataFrame) -> DataFrame:
     return _holdout(_als_model(train), test)
 
 
+def als_param_grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out RMSE of non-negative ALS for each rank and penalty of a small grid."""
+    from factorkit.operators.als import als_grid_rmse
+
+    train, test = _als_split(_usable(spark, tables_dir))
+    return als_grid_rmse(train, test, ranks=(4, 8), reg_params=(0.01, 0.1))
+
+
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ALS experiment: 80/20 split, fit, score trained pairs, RMSE."""
     return _als_holdout(_usable(spark, tables_dir))
@@ -493,8 +513,12 @@ def upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _table_stream(spark, tables_dir, name):
     from factorkit.streaming.jobs import file_stream
 
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    stored = spark.read.parquet(table)
+    files = stored.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):  # a stream reads folders, so one file is picked by name
+        return file_stream(spark, tables_dir, stored.schema, glob=f"{name}.parquet")
+    return file_stream(spark, table, stored.schema)
 
 
 def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

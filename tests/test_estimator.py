@@ -24,3 +24,17 @@ def test_estimator_matches_fold_and_binds_columns(spark):
     assert scored[(100, 2)] == 0.0 and scored[(1, 100)] == 0.0 and scored[(1, 2)] != 0.0
     dropped = model.copy({model.coldStartStrategy: "drop"}).transform(pairs).collect()
     assert [(r.who, r.what, r.extra) for r in dropped] == [(1, 2, 9)]
+
+
+def _factors(model):
+    return {r.id: r.factors for r in model.userFactors.collect()}
+
+
+def test_seed_decides_the_start_and_time_is_optional(spark):
+    rows = [(u, i, float((u + i) % 5 + 1)) for u in range(6) for i in range(5)]
+    untimed = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    fit = lambda seed: _factors(SGDFactorization(rank=3, maxIter=1, seed=seed).fit(untimed))
+    assert fit(42) == fit(42)
+    assert fit(42) != fit(7)
+    timed = spark.createDataFrame([(*r, 5) for r in rows], "user_id long, item_id long, rating double, ts long")
+    assert _factors(SGDFactorization(rank=3, maxIter=1, seed=42).fit(timed)) == fit(42)
