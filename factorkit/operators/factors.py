@@ -23,21 +23,8 @@ def init_factors(ids: DataFrame, column: str, side: str, seed: int = 42, rank: i
     return ids.select(F.col(column), seeded_vector(seed, f"'{side}'", column, rank).alias("factors"))
 
 
-def attach_factors(train: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Inner equi-joins putting ``user_factors`` and ``item_factors`` on each rating.
-
-    Factor tables hold one row per id, so each rating appears once.  Skewed
-    ids are left to AQE's skew-join splitting.
-    """
-    u = users.select("user_id", F.col("factors").alias("user_factors"))
-    i = items.select("item_id", F.col("factors").alias("item_factors"))
-    return train.join(u, "user_id").join(i, "item_id").select(
-        "user_id", "item_id", "rating", "ts", "user_factors", "item_factors"
-    )
-
-
 def attach_seeded_factors(train: DataFrame, seed: int = 42, rank: int = 15) -> DataFrame:
-    """The same as :func:`attach_factors` with seeded vectors, computed in place.
+    """Put both seeded vectors on each rating, as ``user_factors`` and ``item_factors``.
 
     Seeded vectors are a pure function of the id, so no join (and no
     shuffle of the ratings) is needed.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorkit.functions.vectors import predict_or_zero
 from factorkit.operators.split import TRAIN_CTE_SQL
+from factorkit.session import stored
 
 
 def lookup_factors(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,11 +92,11 @@ def training_mean_rmse(labelled: DataFrame) -> DataFrame:
 def cold_start_breakdown(train: DataFrame, test: DataFrame) -> DataFrame:
     """Count test rows by whether their user and item occur in training.
 
-    The seen flags come from left joins against the distinct training ids
-    (each a partial aggregation, small next to the ratings).
+    The seen flags come from left joins against the distinct training ids,
+    which are stored first so that skewed partitions of the joins can be split.
     """
-    users = train.select(F.col("user_id").alias("_u")).distinct().withColumn("_us", F.lit(True))
-    items = train.select(F.col("item_id").alias("_i")).distinct().withColumn("_is", F.lit(True))
+    users = stored(train.select(F.col("user_id").alias("_u")).distinct(), "seen-users").withColumn("_us", F.lit(True))
+    items = stored(train.select(F.col("item_id").alias("_i")).distinct(), "seen-items").withColumn("_is", F.lit(True))
     t = test.select("user_id", "item_id")
     t = t.join(users, t["user_id"] == users["_u"], "left").join(items, t["item_id"] == items["_i"], "left")
     return t.groupBy(

@@ -45,6 +45,7 @@ from factorkit.functions.vectors import all_finite
 from factorkit.operators import fold_kernel
 from factorkit.operators._shipping import ship_by_value
 from factorkit.operators.split import TRAIN_CTE_SQL
+from factorkit.session import stored
 
 ship_by_value(fold_kernel)
 
@@ -114,7 +115,7 @@ class Supplied:
     items: DataFrame
 
 
-def _both_sides(train: DataFrame) -> DataFrame:
+def both_sides(train: DataFrame) -> DataFrame:
     """Each rating as two events, one per side, from a single scan of ``train``."""
     return train.select(
         F.inline(
@@ -148,7 +149,7 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
     """Start rows and events with vectors attached, range-partitioned and sorted.
 
     Vectors live in one table ``(_vside, _key, v)`` over both sides.  Seeded
-    vectors are hashed once per distinct (side, id).  An event on side s takes
+    vectors are hashed once per distinct (side, id) and stored.  An event on side s takes
     its counterpart's vector from side 1 - s.  When that side's table fits
     the broadcast budget (checked by counting it) the vector is attached after
     the sort, so the shuffle carries ids and ratings only; otherwise an
@@ -156,16 +157,17 @@ def _stream(train: DataFrame, sides, init, rank: int, num_partitions: int | None
     partitions (the hot item).
     """
     codes = [SIDE_CODES[s] for s in sides]
-    both = _both_sides(train)
+    both = both_sides(train)
     if isinstance(init, Seeded):
         ids = both.select("side", "id").distinct()
         vec = ids.select(
             F.col("side").alias("_vside"), F.col("id").alias("_key"),
             seeded_vector(init.seed, "CASE WHEN side = 0 THEN 'user' ELSE 'item' END", "id", rank).alias("v"),
         )
-        # With both sides fitted no filter is needed, which lets the plan reuse
-        # one distinct-id aggregation for the vectors and the start rows.
-        starts = vec if set(codes) == {0, 1} else vec.where(F.col("_vside").isin(codes))
+        # Adaptive execution splits skewed partitions of a join with a stored
+        # table, but not of a join with an aggregation.
+        vec = stored(vec, "start-vectors")
+        starts = vec.where(F.col("_vside").isin(codes))
     elif isinstance(init, Supplied):
         vec = init.users.select(
             F.lit(0).alias("_vside"), F.col("user_id").cast("bigint").alias("_key"), F.col("factors").alias("v")
@@ -394,7 +396,7 @@ def prepared_events(train: DataFrame) -> DataFrame:
     The layout does not depend on vector values, so an iterative fit shuffles
     and sorts the ratings once and reuses this table every round.
     """
-    both = _both_sides(train)
+    both = both_sides(train)
     starts = both.select("side", "id").distinct().select(
         "side", "id", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("ts"),
         F.lit(None).cast("bigint").alias("other"), F.lit(None).cast("double").alias("rating"),

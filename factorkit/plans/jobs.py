@@ -2,8 +2,10 @@
 
 Every job takes ``(spark, tables_dir)``: it reads the tables it needs from
 ``<tables_dir>/<name>.parquet`` and returns a DataFrame.  Jobs that write
-tables put them in a fresh folder below the session's checkpoint folder
-(:func:`factorkit.session.work_dir`) and return what they wrote.
+tables return what they wrote.  They take an optional folder ``out``: called
+again with the same one, a job resumes where it stopped or replaces what it
+wrote before.  Without it they use a new folder below the session's checkpoint
+folder (:func:`factorkit.session.work_dir`).
 """
 
 from __future__ import annotations
@@ -87,6 +89,13 @@ def item_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fac.histories(_train(spark, tables_dir), "item", FROZEN.seed, FROZEN.rank)
 
 
+def rating_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training user's and item's ratings in visiting order, one row per rating."""
+    from factorkit.operators.histories import rating_histories as _histories
+
+    return _histories(_train(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- SGD
 
 
@@ -143,14 +152,14 @@ def cold_start_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.cold_start_breakdown(ex.train_of(lab), ex.test_of(lab))
 
 
-def factor_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Fit, write the user and item factor tables, and return them in long form."""
     from factorkit.session import fresh_dir
 
     fitted = fold(_train(spark, tables_dir), FROZEN)
-    out = fresh_dir(spark, "factor_tables")
-    side_table(fitted, "user").write.parquet(f"{out}/user_factors")
-    side_table(fitted, "item").write.parquet(f"{out}/item_factors")
+    out = out or fresh_dir(spark, "factor_tables")
+    side_table(fitted, "user").write.mode("overwrite").parquet(f"{out}/user_factors")
+    side_table(fitted, "item").write.mode("overwrite").parquet(f"{out}/item_factors")
     fitted.unpersist()
     users = spark.read.parquet(f"{out}/user_factors")
     items = spark.read.parquet(f"{out}/item_factors")
@@ -192,12 +201,31 @@ def sgd_fit_from_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold(used, FROZEN, Supplied(users, items))
 
 
-def sgd_alternating_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fold_in_new_users(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stored user vectors, completed by new ones for users who have ratings but no usable vector.
+
+    New vectors are fitted against the stored item vectors, so the model is not retrained.
+    """
+    from factorkit.session import fresh_dir, stored
+
+    users, items = _valid_stored(spark, tables_dir)
+    rated = _usable(spark, tables_dir).join(items, "item_id", "left_semi").join(users, "user_id", "left_anti")
+    rated = stored(rated, "ratings-of-new-users")
+    starts = stored(fac.init_factors(fac.distinct_ids(rated, "user_id"), "user_id", "user", FROZEN.seed, FROZEN.rank), "new-users")
+    fitted = fold(rated, FROZEN, Supplied(starts, items), sides=("user",))
+    done = users.withColumn("is_new", F.lit(False)).unionByName(side_table(fitted, "user").withColumn("is_new", F.lit(True)))
+    out = out or fresh_dir(spark, "completed-user-vectors")
+    done.write.mode("overwrite").parquet(out)
+    fitted.unpersist()
+    return spark.read.parquet(out)
+
+
+def sgd_alternating_fit(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Optional alternating SGD: 31 rounds, users then items, each against the latest other side."""
     from factorkit.operators.sgd import fold_alternating
     from factorkit.session import fresh_dir
 
-    return fold_alternating(_train(spark, tables_dir), FROZEN, fresh_dir(spark, "alternating"))
+    return fold_alternating(_train(spark, tables_dir), FROZEN, out or fresh_dir(spark, "alternating"))
 
 
 def sgd_alternating_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,17 +336,17 @@ def rating_line_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return rl.rating_line_reject_counts(_lines(spark, tables_dir))
 
 
-def _ingest(spark, tables_dir):
+def _ingest(spark, tables_dir, out=None):
     from factorkit.session import fresh_dir
     from factorkit.sources import rating_lines as rl
 
-    out = fresh_dir(spark, "ingest")
+    out = out or fresh_dir(spark, "ingest")
     return rl.ingest_rating_lines(_lines(spark, tables_dir), f"{out}/ratings", f"{out}/quarantine")
 
 
-def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch ingest: typed ratings table plus quarantine of rejected lines with reasons."""
-    return _ingest(spark, tables_dir)
+def ingest_rating_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Batch ingest: typed ratings in ``<out>/ratings``, rejected lines with reasons in ``<out>/quarantine``."""
+    return _ingest(spark, tables_dir, out)
 
 
 def _line_ratings(spark, tables_dir):
@@ -498,15 +526,15 @@ def als_recommend_for_item_subset(spark: SparkSession, tables_dir: str) -> DataF
 # ---------------------------------------------------------------- change feed and streams
 
 
-def upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_rating_updates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the ratings table and publish the result as a new version."""
     from factorkit.operators.upsert import published, upsert
     from factorkit.session import fresh_dir
     from factorkit.sources import versions
 
-    root = fresh_dir(spark, "ratings_state")
+    root = out or fresh_dir(spark, "ratings_state")
     state = upsert(_usable(spark, tables_dir), load_table(spark, tables_dir, "rating_updates"))
-    versions.write_version(state, root, 1)
+    versions.write_version(state, root, (versions.latest_version(spark, root) or 0) + 1)
     return published(versions.read_version(spark, root))
 
 
@@ -521,22 +549,22 @@ def _table_stream(spark, tables_dir, name):
     return file_stream(spark, table, stored.schema)
 
 
-def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Streaming ingest of rating lines until all arrived lines are processed; returns the typed table."""
     from factorkit.session import fresh_dir
     from factorkit.streaming import jobs as sj
 
-    out = fresh_dir(spark, "stream_ingest")
+    out = out or fresh_dir(spark, "stream_ingest")
     sj.run_available(sj.stream_ingest_rating_lines(_table_stream(spark, tables_dir, "rating_lines"), out, f"{out}/_checkpoint"))
     return sj.ingested_ratings(spark, out)
 
 
-def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Streaming scoring of arriving requests against the valid stored vectors."""
     from factorkit.session import fresh_dir
     from factorkit.streaming import jobs as sj
 
-    out = fresh_dir(spark, "stream_scores")
+    out = out or fresh_dir(spark, "stream_scores")
     users, items = _valid_stored(spark, tables_dir)
     q = sj.stream_score_requests(
         _table_stream(spark, tables_dir, "score_requests"), users, items, f"{out}/scores", f"{out}/_checkpoint", FROZEN.rank
@@ -545,18 +573,31 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
-def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Streaming application of the change feed to the ratings table; returns the current table."""
     from factorkit.session import fresh_dir
     from factorkit.streaming import jobs as sj
 
-    root = fresh_dir(spark, "stream_upsert")
+    root = out or fresh_dir(spark, "stream_upsert")
     sj.start_upsert_state(_usable(spark, tables_dir), root)
     q = sj.stream_upsert_rating_updates(_table_stream(spark, tables_dir, "rating_updates"), root, f"{root}/_checkpoint")
     sj.run_available(q)
     return sj.current_ratings(spark, root)
 
 
+def stream_model_error_by_day(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Streaming watch of the stored model: its error on arriving rating changes, by day of the change."""
+    from factorkit.session import fresh_dir
+    from factorkit.sources import versions
+    from factorkit.streaming import jobs as sj
+
+    out = out or fresh_dir(spark, "stream_model_error")
+    users, items = _valid_stored(spark, tables_dir)
+    updates = _table_stream(spark, tables_dir, "rating_updates")
+    sj.run_available(sj.stream_model_error(updates, users, items, f"{out}/days", f"{out}/_checkpoint", FROZEN.rank))
+    return versions.read_version(spark, f"{out}/days")
+
+
 def approx_recommend_for_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate top 10 items for every user with a valid vector, via a clustered item index."""
     from factorkit.operators.approx import approx_top_k_by_dot

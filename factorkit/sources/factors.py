@@ -46,10 +46,3 @@ FROM v
 WHERE factors IS NULL OR len(factors) <> 15
    OR len(list_filter(factors, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0
 """
-
-# Reference SQL fragment: the valid rows of one stored table (format with table and id).
-VALID_VECTORS_SQL = """
-SELECT {id} AS id, factors FROM {table}
-WHERE factors IS NOT NULL AND len(factors) = 15
-  AND len(list_filter(factors, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
-"""

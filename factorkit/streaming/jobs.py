@@ -114,6 +114,32 @@ def stream_upsert_rating_updates(
     return w.start()
 
 
+def stream_model_error(
+    updates: DataFrame, users: DataFrame, items: DataFrame, root: str, checkpoint: str, rank: int = 15,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a table of the model's error per day of arriving changes: day, n_changes, scored_rows, rmse.
+
+    A message counts once by its ``update_id``, on the day of its ``ts``, however
+    late it comes.  The state holds the ids seen and one row per day; each
+    micro-batch publishes all days as a new version under ``root``, numbered by
+    the batch, so a replayed batch replaces its own version.
+    """
+    from factorkit.functions.vectors import finite
+    from factorkit.operators.scoring import predict
+
+    rated = updates.where(finite(F.col("rating"))).dropDuplicates(["update_id"]).select("user_id", "item_id", "rating", "ts")
+    scored = predict(rated, users, items, rank)
+    error = F.when(F.col("prediction") != 0.0, F.col("rating") - F.col("prediction"))
+    days = scored.groupBy(F.floor(F.col("ts") / 86400).cast("bigint").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count(error).alias("scored_rows"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+    w = days.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(lambda batch, batch_id: versions.write_version(batch, root, batch_id) and None)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def start_upsert_state(usable: DataFrame, root: str) -> None:
     """Write the base merge state (``<root>/base``) from the usable ratings, unless it exists."""
     from factorkit.operators.upsert import merge, ratings_candidates
