@@ -13,7 +13,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """The table of documents; columns beyond the usual ones are left out."""
+    return spark.read.parquet(f"{tables_dir}/documents.parquet").select(DOCUMENT_COLUMNS)
 
 
 def word_count(text: Column) -> Column:

@@ -71,6 +71,8 @@ def mix(
 
     ``rows`` has ``doc_id``, ``sources`` (array of the sources a document belongs
     to) and ``size`` (long); the result adds ``repeats`` (0 to ``max_repeats``).
+    All other columns are kept, but for one named ``repeats``, which is replaced.
+    They are never shuffled: the plan is small and applied to the rows in place.
     Without ``targets`` they follow :func:`quotas`.  Documents of size 0 are
     taken once: they cost no words.  A null doc_id is an id like any other, and
     repeated rows share one decision.  An empty or null ``sources`` belongs to
@@ -79,15 +81,14 @@ def mix(
     more raise an error.
     """
     spark = rows.sparkSession
-    keyed = rows.withColumn("_members", F.array_sort(F.array_distinct("sources"))).select(
-        "*",
-        F.to_json(F.struct("_members")).alias("group_key"),
-        unit_hash(F.col("doc_id"), seed=seed).alias("order_hash"),
+    members = F.array_sort(F.array_distinct("sources"))
+    group_key, order_hash = F.to_json(F.struct(members.alias("members"))), unit_hash(F.col("doc_id"), seed=seed)
+    keyed = saved(
+        rows.select(members.alias("members"), group_key.alias("group_key"), order_hash.alias("order_hash"), "size"), "mix-rows"
     )
-    keyed = saved(keyed, "mix-rows")
     summed = (
         keyed.groupBy("group_key")
-        .agg(F.first("_members").alias("members"), F.sum("size").alias("size"))
+        .agg(F.first("members").alias("members"), F.sum("size").alias("size"))
         .limit(MAX_PATTERNS + 1)
         .collect()
     )
@@ -121,6 +122,7 @@ def mix(
         ],
         "group_key string, whole int, below long, fits long, fill long",
     )
-    again = (F.col("order_hash") < F.col("below")) | (F.col("size") <= F.col("fits")) & (F.col("order_hash") < F.col("fill"))
-    mixed = keyed.join(F.broadcast(plan), "group_key").withColumn("repeats", F.col("whole") + again.cast("int"))
-    return mixed.select(*rows.columns, "repeats"), targets
+    plan = plan.select(F.col("group_key").alias("_group"), F.struct("whole", "below", "fits", "fill").alias("_plan"))
+    again = (order_hash < F.col("_plan.below")) | (F.col("size") <= F.col("_plan.fits")) & (order_hash < F.col("_plan.fill"))
+    mixed = rows.drop("repeats").withColumn("_group", group_key).join(F.broadcast(plan), "_group")
+    return mixed.select(*rows.drop("repeats").columns, (F.col("_plan.whole") + again.cast("int")).alias("repeats")), targets

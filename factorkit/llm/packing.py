@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from factorkit.llm import packing_kernel
 from factorkit.llm.common import saved
@@ -38,11 +39,13 @@ def pack(pieces: DataFrame, window: int = 1024) -> DataFrame:
     """Assign every piece to a sequence of at most ``window`` ids.
 
     Adds ``sequence_id`` and ``offset``, the gapless place in the sequence.  Equal
-    pieces of repeated documents are packed one by one; an empty table gives an
-    empty result.
+    pieces of repeated documents are packed one by one, and batches stay even
+    however many pieces share an id or have none; an empty table gives an empty
+    result.
     """
-    pieces = saved(pieces, "pieces")
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    # Stored with the pieces, so that a task that runs again deals them alike.
+    pieces = saved(pieces.withColumn("batch", F.xxhash64(F.lit(5), F.monotonically_increasing_id())), "pieces")
     batches = max(1, pieces.count() // BATCH_PIECES)
-    dealt = pieces.withColumn("batch", F.pmod(F.xxhash64(F.lit(5), "doc_id", "start"), F.lit(batches)))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    dealt = pieces.withColumn("batch", F.pmod("batch", F.lit(batches)))
     return dealt.groupBy("batch").applyInArrow(packing_kernel.batch_packer(window), schema)

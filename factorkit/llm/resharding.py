@@ -4,8 +4,8 @@ The bytes of the old shards and the capacities of the new ones form a
 transport problem on a small graph: keeping a byte in its shard is free,
 moving one costs one.  Its minimum-cost flow says how many bytes go from where
 to where.  Each such transfer is a *block*, a range of the old shard's seeded
-hash order, so a document's new shard follows from its old shard and its id
-alone, without sorting or joining documents.
+hash order, so a document's new shard follows from its old shard, its id
+and its text alone, without sorting or joining documents.
 """
 
 from __future__ import annotations
@@ -54,14 +54,17 @@ def reshard(docs: DataFrame, old_shard: Column, n_shards: int) -> DataFrame:
     ``size``, ``shard``, ``slot`` (gapless from 0 in a shard) and ``moved``.
     Shards that neither lose nor gain bytes are not rewritten.  Null texts count
     as empty, repeated rows go to the same shard in slots of their own, and an
-    empty table gives an empty result.
+    empty table gives an empty result.  Other columns are kept, but for those
+    that have the name of an added one.
     """
     spark = docs.sparkSession
+    docs = docs.drop("size", "shard", "slot", "moved", "order_hash")
     keyed = docs.select(
         "*",
         text_bytes(F.col("text")).alias("size"),
         old_shard.cast("int").alias("_old"),
-        unit_hash(F.col("doc_id"), seed=SEED).alias("order_hash"),
+        # The text tells documents apart that share an id or have none.
+        unit_hash(F.col("doc_id"), F.col("text"), seed=SEED).alias("order_hash"),
     )
     sizes = saved(keyed.select(F.col("_old").cast("string").alias("group_key"), "order_hash", "size"), "shard-sizes")
     old = {int(r.group_key): r.size for r in sizes.groupBy("group_key").agg(F.sum("size").alias("size")).collect()}

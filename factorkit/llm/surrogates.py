@@ -24,8 +24,10 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     E-mail and IP addresses, phone, card and social security numbers, access
     keys and names are replaced.  An entry has the kind, the place in the new
     text, a keyed digest of the old value, and the surrogate.  Null and empty
-    texts stay as they are, with no entities; other columns are kept.
+    texts stay as they are, with no entities; other columns are kept, but for
+    one named ``entities``, which is replaced.
     """
+    docs = docs.drop("entities")
     schema = docs.withColumn("entities", F.lit(None).cast(ENTITIES)).schema
     return docs.mapInArrow(surrogates_kernel.rewrite_batches(key), schema)
 

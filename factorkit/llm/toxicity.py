@@ -93,8 +93,10 @@ def score(docs: DataFrame, model: Model, level: float = 0.01) -> DataFrame:
 
     Passages are character ranges with their evidence; fewer than ``level`` of
     them are expected by chance in a clean text.  The column ``text`` is not
-    returned.  Null and empty texts score a little below the base rate's share.
+    returned, and columns named ``score`` or ``passages`` are replaced.  Null and
+    empty texts score a little below the base rate's share.
     """
+    docs = docs.drop("score", "passages")
     others = [f for f in docs.schema.fields if f.name != "text"]
     schema = docs.select(*(f.name for f in others), F.lit(0.0).alias("score"), F.lit(None).cast(PASSAGES).alias("passages")).schema
     run = toxicity_kernel.score_batches(model.scores, model.drift, model.base_rate, level)
