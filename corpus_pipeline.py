@@ -16,16 +16,26 @@ from factorkit.llm.queries import SURROGATE_KEY, tokenizer_file
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a significant toxic passage."""
+    docs = docs.select(DOCUMENT_COLUMNS)
     model = toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     scored = toxicity.score(docs.withColumn("body", F.col("text")), model)
     return scored.where(F.col("score") < toxicity.THRESHOLD).withColumnRenamed("body", "text").select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = saved(groups.where("doc_id = class_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(first, "doc_id", "left_semi").select(DOCUMENT_COLUMNS)
+    """One document of each group of near duplicates.
+
+    Rows go by a hash of their id and text, since ids may be missing or repeated.
+    Of rows that agree in both, one stays.
+    """
+    rows = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    chosen = groups.where("doc_id = class_id").groupBy(F.col("doc_id").alias("row_key")).agg(F.count(F.lit(1)).alias("n"))
+    chosen = saved(chosen, "kept-documents")
+    # Stored on their own, the few repeated rows are known to be few, and their join moves no texts.
+    repeated = saved(chosen.where("n > 1"), "repeated-documents")
+    once = rows.join(chosen.where("n = 1"), "row_key", "left_semi")
+    return once.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(DOCUMENT_COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,10 +46,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; repeated ones are repeated rows."""
-    rows = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+    rows = docs.select(*DOCUMENT_COLUMNS, F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
     mixed, _ = mixing.mix(rows)
-    repeats = saved(mixed.where("repeats > 0").groupBy("doc_id").agg(F.max("repeats").alias("repeats")), "repeats")
-    return docs.join(repeats, "doc_id").withColumn("_", F.explode(F.sequence(F.lit(1), "repeats"))).select(DOCUMENT_COLUMNS)
+    return mixed.withColumn("_", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select(DOCUMENT_COLUMNS)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
