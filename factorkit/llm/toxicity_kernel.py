@@ -4,13 +4,32 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
+from itertools import compress, count
 
+import numpy as np
 import pyarrow as pa
 
 WORDS = re.compile(r"\w+")
 #: A word's evidence lies in itself and in its stems of at least this many letters.
 STEM = 4
+#: Words whose evidence a task remembers; beyond it the memory starts anew.
+KEPT_WORDS = 200_000
+
+
+class Remembered(dict):
+    """What a function finds for each word, looked up once per word."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, word: str):
+        found = self.find(word)
+        if len(word) < 64:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = found
+        return found
 
 
 def nodes(word: str) -> list[str]:
@@ -18,22 +37,32 @@ def nodes(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in range(min(len(word), 9), STEM - 1, -1))]
 
 
+def numbering() -> defaultdict[str, int]:
+    """Numbers strings from 0 in the order in which they are first looked up."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
 def count_batches(batches):
     """Per class, how many documents and words hold each node; the node '' counts everything."""
     for batch in batches:
-        docs: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        words: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            seen = Counter(WORDS.findall((text or "").lower()))
-            held: Counter = Counter({"": sum(seen.values())})
-            for word, n in seen.items():
-                for node in nodes(word):
-                    held[node] += n
-            docs[toxic].update(held.keys())
-            words[toxic].update(held)
-        names = list(docs[0].keys() | docs[1].keys())
-        columns = [pa.array(names, pa.string())]
-        columns += [pa.array([c[n] for n in names], pa.int64()) for c in (docs[1], docs[0], words[1], words[0])]
+        word_of, node_of = numbering(), numbering()
+        texts = [np.array([word_of[w] for w in WORDS.findall((t or "").lower())], np.int64) for t in batch["text"].to_pylist()]
+        # The nodes of each word; short rows are filled up with node 0, the one that counts everything.
+        held = np.full((len(word_of), 8), node_of[""])
+        for word, i in word_of.items():
+            own = [node_of[n] for n in nodes(word)]
+            held[i, : len(own)] = own
+        docs, words = np.zeros((2, len(node_of)), np.int64), np.zeros((2, len(node_of)), np.int64)
+        toxic = np.array(batch["toxic"].to_pylist(), np.int64)
+        for text, label in zip(texts, toxic, strict=True):
+            docs[label, np.unique(held[np.unique(text)])] += 1
+        for label in (0, 1):
+            read = np.concatenate([np.zeros(0, np.int64), *(t for t, x in zip(texts, toxic, strict=True) if x == label)])
+            np.add.at(words[label], held, np.bincount(read, minlength=len(word_of))[:, None])
+            docs[label, 0], words[label, 0] = (toxic == label).sum(), len(read)
+        columns = [pa.array(list(node_of), pa.string()), *map(pa.array, (docs[1], docs[0], words[1], words[0]))]
         yield pa.RecordBatch.from_arrays(columns, ["node", "toxic_docs", "clean_docs", "toxic_words", "clean_words"])
 
 
@@ -80,16 +109,18 @@ def score_batches(model: dict[str, float], drift: float, base_rate: float, level
     heads = {node[:STEM] for node in model}
 
     def evidence(word: str) -> float:
+        # A word shorter than a stem is its own head, with the closing mark.
+        if word[:STEM] not in heads and word + "$" not in model:
+            return 0.0
         return next((model[n] for n in nodes(word) if n in model), 0.0)
 
     def run(batches):
+        known = Remembered(evidence)
         for batch in batches:
             scores, passages = [], []
             for text in batch["text"].to_pylist():
                 words = WORDS.findall((text or "").lower())
-                # A word shorter than a stem is its own head, with the closing mark.
-                hits = [i for i, w in enumerate(words) if w[:STEM] in heads or w + "$" in model]
-                scored = [(i, e) for i in hits if (e := evidence(words[i])) > 0]
+                scored = [(i, known[words[i]]) for i in compress(count(), map(known.__getitem__, words))]
                 found = segments(scored, drift)
                 scores.append(posterior(max((s for *_, s in found), default=0.0), len(words), base_rate))
                 significant = [x for x in found if len(words) * math.exp(-x[2]) < level]
