@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorkit.llm import surrogates_kernel
+from factorkit.llm import names_kernel, surrogates_kernel
 from factorkit.operators._shipping import ship_by_value
 
+ship_by_value(names_kernel)
 ship_by_value(surrogates_kernel)
 
 ENTITIES = "array<struct<kind: string, start: int, digest: string, surrogate: string>>"
@@ -22,7 +23,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` and add ``entities``, one entry for each replacement.
 
     E-mail and IP addresses, phone, card and social security numbers, access
-    keys and names are replaced.  An entry has the kind, the place in the new
+    keys and names are replaced.  A name is found by a common given name, a title,
+    or its place in a greeting, signature or introduction.  An entry has the kind, the place in the new
     text, a keyed digest of the old value, and the surrogate.  Null and empty
     texts stay as they are, with no entities; other columns are kept, but for
     one named ``entities``, which is replaced.

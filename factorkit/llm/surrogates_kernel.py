@@ -9,17 +9,7 @@ import re
 
 import pyarrow as pa
 
-#: Given names by gender and script, from which surrogates of given names are taken.
-GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Barbara Carmen Claudia Elena Emma Hannah Isabel Julia Laura Lucia Maria Marie Nina Olivia Sarah Sofia Susan Victoria".split(),
-    ("male", "latin"): "Adam Carlos Daniel David Felix George Hugo James John Jonas Louis Lukas Martin Michael Oliver Paul Peter Robert Thomas William".split(),
-    ("female", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Софья Татьяна".split(),
-    ("male", "cyrillic"): "Алексей Андрей Борис Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
-}
-#: Titles that announce a name, by the gender they tell.
-TITLES = {"Mr": "male", "Mrs": "female", "Ms": "female", "Miss": "female", "Herr": "male", "Frau": "female", "Mme": "female", "Señor": "male", "Señora": "female"}
-_GIVEN = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-_CAPITALISED = r"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
+from factorkit.llm.names_kernel import GIVEN, GIVEN_NAMES, LETTERS, PARTICLES, names
 
 #: Kinds of entities in the order in which they are looked for at a place.
 DETECT = re.compile(
@@ -31,15 +21,11 @@ DETECT = re.compile(
             r"(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))",
             r"(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))",
             r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
-            rf"(?P<title>\b(?:{'|'.join(TITLES)})\b\.? )(?P<titled>{_CAPITALISED}(?: {_CAPITALISED})?)",
-            rf"(?P<name>\b(?:{'|'.join(_GIVEN)}) {_CAPITALISED})",
         )
     )
 )
 #: Every entity but a name holds one of these signs.
 SIGNS = re.compile("[@0-9]|AKIA|ghp_|sk-")
-LETTERS = re.compile(r"[^\W\d_]+")
-NAME_WORDS = {*TITLES, *_GIVEN}
 
 
 #: Letters that replace each other: vowels stay vowels, and case and script are kept.
@@ -59,6 +45,7 @@ class Keyed:
 
     def __init__(self, key: bytes):
         self.key = key
+        self.orders: dict[tuple[int, str], list[int]] = {}
 
     def draw(self, *parts) -> int:
         digest = hmac.new(self.key, "\x1f".join(map(str, parts)).encode("utf-8", "replace"), hashlib.sha256).digest()
@@ -80,7 +67,9 @@ class Keyed:
 
     def shuffled(self, value: int, size: int, use: str) -> int:
         """The value after this one in a keyed order of a few values."""
-        order = sorted(range(size), key=lambda i: self.draw(use, i))
+        order = self.orders.get((size, use))
+        if order is None:
+            order = self.orders[size, use] = sorted(range(size), key=lambda i: self.draw(use, i))
         return order[(order.index(value) + 1) % size]
 
     def characters(self, text: str, use: str, classes: dict[str, str] = _CLASS) -> str:
@@ -111,23 +100,18 @@ class Keyed:
         new = iter(own[:keep] + list(self.characters("".join(own[keep:]), use)))
         return "".join(next(new) if c.isdigit() else c for c in text)
 
-    def given(self, name: str, gender: str | None) -> str:
-        """Another given name of the same gender and script; unlisted ones get new letters."""
-        group = _GIVEN.get(name)
+    def name(self, word: str) -> str:
+        """A listed given name becomes another one of its gender and script; other words get new letters."""
+        group = GIVEN.get(word)
         if group:
-            names = GIVEN_NAMES[group]
-            return names[self.shuffled(names.index(name), len(names), f"given{group}")]
-        if gender is None:
-            return self.surname(name)
-        made = self.characters(name, "given")
-        while made in _GIVEN:  # a listed name already stands for another one
-            made = self.characters(made, "given")
+            listed = GIVEN_NAMES[group]
+            return listed[self.shuffled(listed.index(word), len(listed), f"given{group}")]
+        made = self.characters(word, "name")
+        while made in GIVEN:  # a listed name already stands for another one
+            made = self.characters(made, "name")
         return made
 
-    def surname(self, name: str) -> str:
-        return self.characters(name, "surname")
-
-    def replace(self, kind: str, value: str, gender: str | None = None) -> str:
+    def replace(self, kind: str, value: str) -> str:
         if kind == "email":
             local, _, domain = value.rpartition("@")
             host, _, top = domain.rpartition(".")
@@ -151,8 +135,7 @@ class Keyed:
         if kind in ("phone", "social"):
             n = sum(c.isdigit() for c in value)
             return self.digits(value, kind, keep=max(0, n - 10) if value[0] == "+" else 0)
-        *first, last = value.split(" ")
-        return " ".join([*(self.given(f, gender) for f in first), self.surname(last)])
+        return LETTERS.sub(lambda m: m[0] if m[0] in PARTICLES else self.name(m[0]), value)
 
 
 def _check_digit(digits: list[int]) -> int:
@@ -166,28 +149,31 @@ def rewrite_batches(key: bytes):
     entity = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("digest", pa.string()), ("surrogate", pa.string())])
 
     def entities(text: str):
-        """Matches in the lines that can hold any, with the place of each line."""
-        named = not NAME_WORDS.isdisjoint(LETTERS.findall(text))
-        if named or SIGNS.search(text):
+        """Kind, start and end of all entities in order; where two overlap, the first and longest counts."""
+        found = [("name", *place) for place in names(text)]
+        if SIGNS.search(text):
             at = 0
             for line in text.split("\n"):
-                if SIGNS.search(line) or named and not NAME_WORDS.isdisjoint(LETTERS.findall(line)):
-                    yield from ((at, m) for m in DETECT.finditer(line))
+                if SIGNS.search(line):
+                    found += ((m.lastgroup, at + m.start(), at + m.end()) for m in DETECT.finditer(line))
                 at += len(line) + 1
+        last = 0
+        for kind, start, end in sorted(found, key=lambda e: (e[1], -e[2])):
+            if start >= last:
+                yield kind, start, end
+                last = end
 
     def rewrite(text: str | None):
         out, found, at, length = [], [], 0, 0
-        for line, m in entities(text or ""):
-            kind = m.lastgroup
-            gender = TITLES.get((m["title"] or "").rstrip(". "))
-            start, value = line + m.start(kind), m[kind]
-            new = keyed.replace(kind, value, gender)
+        for kind, start, end in entities(text or ""):
+            value = text[start:end]
+            new = keyed.replace(kind, value)
             out += [text[at:start], new]
             length += start - at
             plain = re.sub(r"\D", "", value) if kind in ("phone", "card", "social") else value
-            found.append({"kind": "name" if kind == "titled" else kind, "start": length, "digest": f"{keyed.draw('digest', plain) % (1 << 64):016x}", "surrogate": new})
+            found.append({"kind": kind, "start": length, "digest": f"{keyed.draw('digest', plain) % (1 << 64):016x}", "surrogate": new})
             length += len(new)
-            at = start + len(value)
+            at = end
         return "".join([*out, text[at:]]) if found else text, found
 
     def run(batches):
