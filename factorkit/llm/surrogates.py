@@ -36,9 +36,12 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
 def collisions(rewritten: DataFrame) -> DataFrame:
     """Surrogates that stand for more than one value; there should be none."""
+    # Numbers count by their digits alone; the dots of an address tell it from others.
+    digits = F.regexp_replace("e.surrogate", r"(?<=\d)[ \u00a0\u202f()./-]+(?=\d)", "")
+    surrogate = F.when(F.col("e.kind").isin("phone", "card", "social"), digits).otherwise(F.col("e.surrogate"))
     return (
         rewritten.select(F.explode("entities").alias("e"))
-        .groupBy("e.kind", F.regexp_replace("e.surrogate", r"(?<=\d)[ ().-]+(?=\d)", "").alias("surrogate"))
+        .groupBy("e.kind", surrogate.alias("surrogate"))
         .agg(F.min("e.digest").alias("one"), F.max("e.digest").alias("other"))
         .where(F.col("one") != F.col("other"))
     )

@@ -11,6 +11,29 @@ import pyarrow as pa
 
 from factorkit.llm.names_kernel import GIVEN, GIVEN_NAMES, LETTERS, PARTICLES, names
 
+_GAP = r"[ \u00a0\u202f./-]"
+#: Ways of writing phone numbers: with a country code, then national forms.
+PHONE = "|".join(
+    (
+        rf"(?<![\w+])(?:\+|00(?=[1-9])){_GAP}?(?=(?:[^\w\n]{{0,3}}\d){{8,15}}(?!\d))\d{{1,3}}(?:{_GAP}{{0,3}}(?:\(\d{{1,5}}\)|\d{{1,12}})){{1,7}}(?!\w)",
+        # North America, also with a leading 1
+        rf"(?<![\w-])(?:1{_GAP})?\(\d{{3}}\){_GAP}?\d{{3}}{_GAP}\d{{4}}(?![\w-])",
+        r"(?<![\w-])(?:1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
+        r"(?<![\w-])(?:1[ .-])?[2-9]\d\d[ \u00a0]\d{3}[ \u00a0-]\d{4}(?![\w-])",
+        # France: five pairs
+        rf"(?<![\w-])0[1-9](?:{_GAP}?\d\d){{4}}(?![\w-])",
+        # Germany and Britain: an area code with 0, then one to four groups
+        rf"(?<![\w-])(?:\(0[1-9]\d{{1,4}}\){_GAP}?|0[1-9]\d{{1,4}}(?:{_GAP}| [/-] ))(?=(?:{_GAP}?\d){{5,9}}(?![\w-]))\d{{2,9}}(?:[ \u00a0-]\d{{1,5}}){{0,3}}(?![\w-])",
+        r"(?<![\w-])0[1-9]\d{8,10}(?![\w-])",
+        # Spain: nine digits in groups
+        r"(?<![\w-])[6-9]\d\d(?:[ \u00a0.-]\d{3}){2}(?![\w-])|(?<![\w-])[6-9]\d\d(?:[ \u00a0.-]\d\d){3}(?![\w-])|(?<![\w-])[89]\d[ \u00a0.-]\d{3}(?:[ \u00a0.-]\d\d){2}(?![\w-])",
+        # Any other form after a word that announces it
+        r"(?:(?<=[Tt]el: )|(?<=[Tt]el\. )|(?<=[Tt]el\.: )|(?<=[Pp]hone: )|(?<=[Tt]elefon: )|(?<=[Tt]éléphone : )|(?<=[Tt]eléfono: )|(?<=[Mm]obile: )|(?<=[Ff]ax: ))\(?\d(?:[ \u00a0()./-]{0,3}\d){5,14}(?![\w-])",
+    )
+)
+#: Country codes; none begins another one, so numbers that keep theirs stay distinct.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
 #: Kinds of entities in the order in which they are looked for at a place.
 DETECT = re.compile(
     "|".join(
@@ -19,7 +42,7 @@ DETECT = re.compile(
             r"(?P<secret>(?<![A-Za-z0-9_-])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,})(?![A-Za-z0-9_-]))",
             r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
             r"(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))",
-            r"(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))",
+            rf"(?P<phone>{PHONE})",
             r"(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
         )
     )
@@ -133,8 +156,7 @@ class Keyed:
             made = iter([*new, check])
             return "".join(str(next(made)) if c.isdigit() else c for c in value)
         if kind in ("phone", "social"):
-            n = sum(c.isdigit() for c in value)
-            return self.digits(value, kind, keep=max(0, n - 10) if value[0] == "+" else 0)
+            return self.digits(value, kind, keep=COUNTRY.match(re.sub(r"\D", "", value)).end() if value[0] == "+" else 0)
         return LETTERS.sub(lambda m: m[0] if m[0] in PARTICLES else self.name(m[0]), value)
 
 
