@@ -6,6 +6,7 @@ import hashlib
 import hmac
 import math
 import re
+import unicodedata
 
 import pyarrow as pa
 
@@ -48,13 +49,33 @@ DETECT = re.compile(
     )
 )
 #: Every entity but a name holds one of these signs.
-SIGNS = re.compile("[@0-9]|AKIA|ghp_|sk-")
+SIGNS = re.compile(r"[@\d]|AKIA|ghp_|sk-")
 
 
 #: Letters that replace each other: vowels stay vowels, and case and script are kept.
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ"]
 _CLASSES += ["аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
-_CLASS = {c: letters for letters in _CLASSES for c in letters}
+_CLASSES += ["àáâãäåæèéêëìíîïòóôõöøœùúûüýÿ", "çðñþßćčďđğłńňřśšşťźżž", "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØŒÙÚÛÜÝŸ", "ÇÐÑÞẞĆČĎĐĞŁŃŇŘŚŠŞŤŹŻŽ"]
+_CLASSES += ["αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩ", "ΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+_CLASSES += ["ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת", "µʔ"]
+
+
+class Letters(dict):
+    """The class of each character.  Letters and digits without one listed share it with their neighbours in Unicode."""
+
+    def __missing__(self, c: str) -> str | None:
+        same = ""
+        if c.isalnum():
+            size = 10 if c.isdecimal() else 256
+            start = ord(c) - unicodedata.decimal(c) if c.isdecimal() else ord(c) // size * size
+            near = map(chr, range(start, start + size))
+            same = "".join(x for x in near if x.isalnum() and x not in LISTED and unicodedata.category(x) == unicodedata.category(c))
+        self[c] = same if len(same) > 1 else None
+        return self[c]
+
+
+LISTED = frozenset("".join(_CLASSES))
+_CLASS = Letters({c: letters for letters in _CLASSES for c in letters})
 
 
 class Keyed:
@@ -97,7 +118,7 @@ class Keyed:
 
     def characters(self, text: str, use: str, classes: dict[str, str] = _CLASS) -> str:
         """Replace letters and digits by others of their class; all other characters stay."""
-        kinds = [classes.get(c) for c in text]
+        kinds = [classes[c] for c in text]
         # Long values are permuted in stretches, which keeps the numbers small.
         out = []
         for start in range(0, len(text), 24):
@@ -190,9 +211,13 @@ def rewrite_batches(key: bytes):
         for kind, start, end in entities(text or ""):
             value = text[start:end]
             new = keyed.replace(kind, value)
+            if new == value:
+                raise ValueError(f"no surrogate for a value of kind {kind}")
             out += [text[at:start], new]
             length += start - at
-            plain = re.sub(r"\D", "", value) if kind in ("phone", "card", "social") else value
+            plain = value
+            if kind in ("phone", "card", "social", "ip"):  # however the number is written
+                plain = ".".join(str(int(n)) for n in value.split(".")) if kind == "ip" else "".join(str(int(c)) for c in value if c.isdecimal())
             found.append({"kind": kind, "start": length, "digest": f"{keyed.draw('digest', plain) % (1 << 64):016x}", "surrogate": new})
             length += len(new)
             at = end
