@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 import sys
 import zlib
 from heapq import heapify, heappop, heapreplace
@@ -15,6 +16,8 @@ import pyarrow as pa
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space so long that the library's search for the end of a run may give up.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 class TextEncoder:
@@ -31,6 +34,16 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers; the end-of-text string gives its special id."""
+        out, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+            # The split leaves the last character of a run to the text that follows.
+            alone = run.end() == len(text) or text.startswith(END_OF_TEXT, run.end())
+            end = run.end() if alone else run.end() - 1
+            out += [self.ids(text[at : run.start()]), np.array(self.library._encode_single_piece(text[run.start() : end]), "<u4").tobytes()]
+            at = end
+        return b"".join([*out, self.ids(text[at:])])
+
+    def ids(self, text: str) -> bytes:
         return self.library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
