@@ -1,10 +1,9 @@
 """Document fingerprints by winnowing, in DataFrame expressions only.
 
-A text is read in units: words, cut after 16 characters, and single characters
-of scripts written without spaces.  Every run of ``GRAM`` units is hashed, and
-of every ``WINDOW`` neighbouring hashes the smallest is kept, the rightmost of
-equal ones.  Two texts that share ``GRAM + WINDOW - 1`` units in a row therefore
-share a fingerprint, and the kept positions say where.
+Every run of ``GRAM`` characters is hashed, and of every ``WINDOW`` neighbouring
+hashes the smallest is kept, the rightmost of equal ones.  Two texts that share
+``GRAM + WINDOW - 1`` characters in a row therefore share a fingerprint, and the
+kept positions say where.
 """
 
 from __future__ import annotations
@@ -12,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 3
-WINDOW = 4
-_ALONE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-UNIT = rf"[^\s{_ALONE}]{{1,16}}|[{_ALONE}]"
+GRAM = 5
+WINDOW = 8
 #: A kept hash is stored with its position, counted down so that the rightmost of equal hashes is the smallest.
 _PLACE_BITS = 24
 _PLACES = (1 << _PLACE_BITS) - 1
@@ -25,31 +22,27 @@ def fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``, the kept hashes of a text column with their positions, in text order.
 
     Each entry holds a 32-bit hash above a 24-bit position.  A text of fewer
-    units than a gram or window has one entry; null, empty and blank texts have none.
+    characters than a run or window has one entry; null, empty and blank texts have none.
     """
-    units, ranked, pairs = f"_units_{out}", f"_ranked_{out}", f"_pairs_{out}"
-    gram = ", ".join(f"get({units}, i + {n})" for n in range(1, GRAM))
-    hashed = f"shiftleft(xxhash64(u, {gram}) & 4294967295, {_PLACE_BITS}) | ({_PLACES} - i % {_PLACES})"
-    return (
-        df.withColumn(units, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)))
-        .withColumn(
-            ranked, F.expr(f"slice(transform({units}, (u, i) -> {hashed}), 1, greatest(size({units}) - {GRAM - 1}, 1))")
-        )
-        # Minima over two, then over four neighbours; past the end there is nothing to compare with.
-        .withColumn(pairs, F.expr(f"transform({ranked}, (h, i) -> least(h, get({ranked}, i + 1)))"))
-        .withColumn(
-            out,
-            F.expr(
-                f"array_distinct(slice(transform({pairs}, (h, i) -> least(h, get({pairs}, i + 2))),"
-                f" 1, greatest(size({pairs}) - {WINDOW - 1}, 1)))"
-            ),
-        )
-        .drop(units, ranked, pairs)
-    )
+    runs, ranked = f"_runs_{out}", f"_ranked_{out}"
+    hashed = f"shiftleft(xxhash64(u) & 4294967295, {_PLACE_BITS}) | ({_PLACES} - i % {_PLACES})"
+    body = F.when(F.col(text).rlike(r"\S"), F.col(text)).otherwise("")
+    long = F.regexp_extract_all(body, F.lit(rf"(?s)(?=(.{{{GRAM}}}))"), F.lit(1))
+    short = F.when(body == "", F.array().cast("array<string>")).otherwise(F.array(body))
+    df = df.withColumn(runs, F.when(F.length(body) >= GRAM, long).otherwise(short))
+    df = df.withColumn(ranked, F.expr(f"transform({runs}, (u, i) -> {hashed})"))
+    # Minima over two, four and eight neighbours; past the end there is nothing to compare with.
+    steps, step = [ranked], 1
+    while step < WINDOW:
+        steps.append(f"{ranked}_{step}")
+        df = df.withColumn(steps[-1], F.expr(f"transform({steps[-2]}, (h, i) -> least(h, get({steps[-2]}, i + {step})))"))
+        step *= 2
+    last = steps[-1]
+    return df.withColumn(out, F.expr(f"array_distinct(slice({last}, 1, greatest(size({last}) - {WINDOW - 1}, 1)))")).drop(runs, *steps)
 
 
 def places(kept: str) -> Column:
-    """Hash and unit position of each entry."""
+    """Hash and character position of each entry."""
     return F.expr(
         f"transform({kept}, x -> struct(shiftright(x, {_PLACE_BITS}) as hash, {_PLACES} - (x & {_PLACES}) as place))"
     )
