@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorkit.llm import languages, mixing, near_duplicates, packing, quality_rules, resharding, surrogates, token_counts, toxicity, winnowing
+from factorkit.llm import alignment, languages, mixing, near_duplicates, packing, quality_rules, resharding, surrogates, token_counts, toxicity, url_filter, whitening, winnowing
 from factorkit.llm.common import documents, saved, word_count
 
 N_SHARDS = 16
@@ -145,3 +145,52 @@ def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, from text, markup, address suffix and host."""
     model = languages.fit_text_model(documents(spark, tables_dir))
     return languages.identify(spark.read.parquet(f"{tables_dir}/pages.parquet"), model)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading directions of all embeddings, each of variance 1.
+
+    Entries are taken as whole numbers, in steps of 1/1024, which keeps sums exact.
+    ``deviation`` is the squared distance from the mean, times the squared number of vectors.
+    """
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = vectors.where(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = vectors.select("vec_id", steps.alias("steps")).withColumn("vector", F.col("steps").cast("array<double>"))
+    model = whitening.fit(rows)
+    apart = F.zip_with("steps", F.lit([int(s) for s in model.sums]).cast("array<long>"), lambda x, s: x * model.n - s)
+    rows = rows.withColumn("deviation", F.aggregate(apart, F.lit(0).cast("long"), lambda done, x: done + x * x)).drop("steps")
+    return whitening.project(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+#: Parts of sites to leave out or keep, whatever the other rules say of their addresses.
+SITE_RULES = [
+    url_filter.Rule("net/", url_filter.BLOCK, site=True),
+    url_filter.Rule("example.net/en/", url_filter.ALLOW, site=True),
+    url_filter.Rule("example.com/de/", url_filter.BLOCK, site=True),
+    url_filter.Rule("org/fr/", url_filter.ALLOW, site=True),
+]
+
+
+def judge_page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of each web page lets it into the corpus, and by which rule."""
+    rules = SITE_RULES + [url_filter.Rule(pattern, url_filter.BLOCK) for pattern in url_filter.UNWANTED]
+    judged = url_filter.judge(spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url"), rules)
+    by_site = F.col("by_site")
+    return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.when(~by_site, F.col("rule")).alias("glob"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover the text of each document, and how usual its links are in the corpus."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
+    return alignment.weigh(aligned.withColumn("groups_sha256", digest).drop("groups"))
