@@ -186,6 +186,12 @@ def _check_digit(digits: list[int]) -> int:
     return -sum(doubled) % 10
 
 
+def is_card(value: str) -> bool:
+    """Whether a number begins like a payment card's and ends with the right check digit; order numbers and ISBNs don't."""
+    digits = [int(c) for c in value if c.isdecimal()]
+    return digits[0] in range(2, 7) and digits[-1] == _check_digit(digits[:-1])
+
+
 def rewrite_batches(key: bytes):
     """Arrow function: replaces entities in ``text`` and lists them, their own values only as keyed digests."""
     keyed = Keyed(key)
@@ -198,7 +204,7 @@ def rewrite_batches(key: bytes):
             at = 0
             for line in text.split("\n"):
                 if SIGNS.search(line):
-                    found += ((m.lastgroup, at + m.start(), at + m.end()) for m in DETECT.finditer(line))
+                    found += ((m.lastgroup, at + m.start(), at + m.end()) for m in DETECT.finditer(line) if m.lastgroup != "card" or is_card(m[0]))
                 at += len(line) + 1
         last = 0
         for kind, start, end in sorted(found, key=lambda e: (e[1], -e[2])):
@@ -211,6 +217,8 @@ def rewrite_batches(key: bytes):
         for kind, start, end in entities(text or ""):
             value = text[start:end]
             new = keyed.replace(kind, value)
+            if new == value and kind == "email":  # signs alone, as in _@-.com, name nobody
+                continue
             if new == value:
                 raise ValueError(f"no surrogate for a value of kind {kind}")
             out += [text[at:start], new]

@@ -48,7 +48,8 @@ def fit(
     At most about ``max_rows`` labelled documents are used, chosen by a seeded
     hash.  A word or stem counts when its documents' log-likelihood ratio against
     the base rate reaches ``least_evidence``.  Rows without a label are left out;
-    without any toxic or clean label the model has no words and finds nothing.
+    without any toxic or clean label, or words in either kind of document, the
+    model has no words and finds nothing.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
@@ -74,7 +75,9 @@ def fit(
     t, c = F.col("toxic_docs"), F.col("clean_docs")
     ratio = t * F.log(t / ((t + c) * rate)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - rate)))).otherwise(0.0)
     telling = counts.where((F.col("node") == "") | (t / (t + c) > rate) & (ratio >= least_evidence)).collect()
-    total = next(r for r in telling if r.node == "")
+    total = next((r for r in telling if r.node == ""), None)
+    if total is None or not total.toxic_words or not total.clean_words:
+        return Model(base_rate=rate)
     scores, mass = {}, 0
     for r in telling:
         prior = prior_words * (r.toxic_words + r.clean_words) / (total.toxic_words + total.clean_words)

@@ -71,9 +71,12 @@ def segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[int, i
 
     ``scores`` lists the places with a positive score; every other place scores
     ``-drift``.  Segments are (first place, last place, score).  A candidate is
-    merged into an earlier one when that raises the earlier one's score.
+    merged into an earlier one when that raises the earlier one's score.  Each
+    remembers the last one before it that began at a lower total, so that no
+    search goes over the same candidates again.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    # first, last, total before, total after, the last one that began lower
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, -1
     for place, score in scores:
         before = total - drift * (place - at - 1)
@@ -82,13 +85,13 @@ def segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[int, i
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
-                found.append((first, place, left, total))
+                found.append((first, place, left, total, j))
                 break
             first, left = found[j][0], found[j][2]
             del found[j:]
-    return [(a, b, after - before) for a, b, before, after in found]
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def posterior(best: float, n_words: int, base_rate: float) -> float:
