@@ -94,8 +94,8 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("_next", F.lead("text").over(following))
     edited = F.expr("concat(left(text, int(n_chars - n_chars div 4)), left(_next, int(n_chars div 4)))")
     rows = rows.withColumn("_order", F.xxhash64("text")).withColumn("edited", F.coalesce(edited, F.lit("")))
-    rows = winnowing.fingerprint(rows, "text", "kept")
-    rows = winnowing.fingerprint(rows, "edited", "edited_kept")
+    rows = rows.withColumn("shared", F.expr("n_chars - n_chars div 4"))
+    rows = winnowing.fingerprint(rows, "text", "kept", edited=("edited", "shared", "edited_kept"))
     rows = rows.select(
         "doc_id", "n_chars", "copied", "_part", "_place", "_order",
         F.sha2("edited", 256).alias("edited_sha256"),

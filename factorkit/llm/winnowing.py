@@ -18,19 +18,19 @@ _PLACE_BITS = 24
 _PLACES = (1 << _PLACE_BITS) - 1
 
 
-def fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``, the kept hashes of a text column with their positions, in text order.
+def _windows(df: DataFrame, text: str, out: str, first: str = "0") -> DataFrame:
+    """Add ``out``, the smallest ranked hash of each full window of a text whose characters count from ``first``.
 
-    Each entry holds a 32-bit hash above a 24-bit position.  A text of fewer
-    characters than a run or window has one entry; null, empty and blank texts have none.
+    From the beginning of a whole text there is at least one window, however short.
     """
-    runs, ranked = f"_runs_{out}", f"_ranked_{out}"
-    hashed = f"shiftleft(xxhash64(u) & 4294967295, {_PLACE_BITS}) | ({_PLACES} - i % {_PLACES})"
-    body = F.when(F.col(text).rlike(r"\S"), F.col(text)).otherwise("")
-    long = F.regexp_extract_all(body, F.lit(rf"(?s)(?=(.{{{GRAM}}}))"), F.lit(1))
-    short = F.when(body == "", F.array().cast("array<string>")).otherwise(F.array(body))
-    df = df.withColumn(runs, F.when(F.length(body) >= GRAM, long).otherwise(short))
-    df = df.withColumn(ranked, F.expr(f"transform({runs}, (u, i) -> {hashed})"))
+    ranked = f"_ranked_{out}"
+    hashed = f"shiftleft(xxhash64(u) & 4294967295, {_PLACE_BITS}) | ({_PLACES} - (i + {first}) % {_PLACES})"
+    # A search for runs may stop inside a character of two units; no run begins there.
+    runs = F.regexp_extract_all(text, F.lit(rf"(?s)(?![\x{{DC00}}-\x{{DFFF}}])(?=(.{{{GRAM}}}))"), F.lit(1))
+    none = F.array().cast("array<string>")
+    short = F.when((F.col(text) == "") | (F.expr(first) > 0), none).otherwise(F.array(text))
+    df = df.withColumn(f"_runs_{out}", F.when(F.length(text) >= GRAM, runs).otherwise(short))
+    df = df.withColumn(ranked, F.expr(f"transform(_runs_{out}, (u, i) -> {hashed})"))
     # Minima over two, four and eight neighbours; past the end there is nothing to compare with.
     steps, step = [ranked], 1
     while step < WINDOW:
@@ -38,7 +38,34 @@ def fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
         df = df.withColumn(steps[-1], F.expr(f"transform({steps[-2]}, (h, i) -> least(h, get({steps[-2]}, i + {step})))"))
         step *= 2
     last = steps[-1]
-    return df.withColumn(out, F.expr(f"array_distinct(slice({last}, 1, greatest(size({last}) - {WINDOW - 1}, 1)))")).drop(runs, *steps)
+    full = f"slice({last}, 1, greatest(size({last}) - {WINDOW - 1}, if({first} > 0, 0, 1)))"
+    return df.withColumn(out, F.expr(full)).drop(f"_runs_{out}", *steps)
+
+
+def fingerprint(df: DataFrame, text: str, out: str, edited: tuple[str, str, str] | None = None) -> DataFrame:
+    """Add ``out``, the kept hashes of a text column with their positions, in text order.
+
+    Each entry holds a 32-bit hash above a 24-bit position.  A text of fewer
+    characters than a run or window has one entry; null, empty and blank texts have none.
+
+    ``edited`` names a changed form of the text, the number of leading characters
+    that both share, and a column to add for its fingerprint.  Only the windows
+    that touch the change are hashed anew.
+    """
+
+    def body(column: str):
+        return F.when(F.col(column).rlike(r"\S"), F.col(column)).otherwise("")
+
+    df = _windows(df.withColumn("_body", body(text)), "_body", "_whole")
+    if edited:
+        changed, shared, changed_out = edited
+        untouched = F.greatest(F.lit(0), F.col(shared) - (GRAM + WINDOW - 2))
+        both = (F.col("_body") != "") & F.col(changed).rlike(r"\S")
+        df = df.withColumn("_first", F.when(both, untouched).otherwise(0).cast("int"))
+        df = df.withColumn("_rest", F.expr(f"substring({changed}, _first + 1)")).withColumn("_rest", F.when(F.col("_first") > 0, F.col("_rest")).otherwise(body(changed)))
+        df = _windows(df, "_rest", "_new", "_first")
+        df = df.withColumn(changed_out, F.expr("array_distinct(concat(slice(_whole, 1, _first), _new))")).drop("_first", "_rest", "_new")
+    return df.withColumn(out, F.array_distinct("_whole")).drop("_body", "_whole")
 
 
 def places(kept: str) -> Column:
