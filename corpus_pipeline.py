@@ -30,12 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     rows = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
     groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    chosen = groups.where("doc_id = class_id").groupBy(F.col("doc_id").alias("row_key")).agg(F.count(F.lit(1)).alias("n"))
-    chosen = saved(chosen, "kept-documents")
-    # Stored on their own, the few repeated rows are known to be few, and their join moves no texts.
-    repeated = saved(chosen.where("n > 1"), "repeated-documents")
-    once = rows.join(chosen.where("n = 1"), "row_key", "left_semi")
-    return once.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(DOCUMENT_COLUMNS)
+    by_key = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.col("doc_id") == F.col("class_id")).alias("stays"))
+    # The few rows that go or are repeated are stored on their own, so that joining them moves no texts.
+    others = saved(by_key.where("n > 1 or not stays"), "repeated-documents")
+    once = rows.join(others, "row_key", "left_anti")
+    return once.union(rows.join(others.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])).select(DOCUMENT_COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

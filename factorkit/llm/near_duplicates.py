@@ -13,6 +13,7 @@ returns sums and one connection for each text instead of pairs.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ ship_by_value(near_kernel)
 
 TREES = 10
 CELL = 256
+FILTER_BITS = 1 << 28
 SIGNED = "row long, doc_id long, copy_key binary, shingles binary, labels array<long>"
 
 
@@ -54,6 +56,21 @@ def components(links: DataFrame) -> DataFrame:
         labels = jumped
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``row`` is in ``wanted``, and a few others.
+
+    Every wanted number sets one of ``FILTER_BITS`` bits, which go to all tasks,
+    32 MB at most.  A join that follows then shuffles little but what it needs.
+    """
+    bit = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
+    own = F.expr("shiftleft(1L, cast(bit & 63 as int))")
+    words = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(own).alias("bits")).toArrow()
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy()
+    test = F.pandas_udf(near_kernel.bit_test(rows.sparkSession.sparkContext.broadcast(held)), "boolean")
+    return rows.where(test(bit))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, target_recall: float = 0.999) -> DataFrame:
     """Groups of near duplicates among ``docs`` (``doc_id``, ``text``).
 
@@ -82,8 +99,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ta
         .select("tree", "node", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "cell", "row")
     )
     keys = ["tree", "node", "low", "high"]
+    met = likely_among(signed.select("row", "shingles", "labels"), nodes.join(shared, ["tree", "node"]).select("row"))
     found = saved(
-        cells.join(signed.select("row", "shingles", "labels"), "row")
+        cells.join(met, "row")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
         .mapInArrow(near_kernel.verify_batches(similarity), "row long, links long, root long"),

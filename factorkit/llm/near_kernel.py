@@ -5,6 +5,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 #: Bytes of text and documents hashed at once, which bounds a task's working memory.
@@ -104,6 +105,16 @@ def sign_batches(words: int, trees: int, depth: int):
     return run
 
 
+def bit_test(held):
+    """Pandas function: whether each bit number is set in the broadcast words of 64 bits."""
+
+    def run(bits: pd.Series) -> pd.Series:
+        words, bits = held.value, bits.to_numpy()
+        return pd.Series((words[bits >> 6] >> (bits & 63) & 1).astype(bool))
+
+    return run
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the sets share."""
     which = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
