@@ -291,6 +291,25 @@ def fold_partition(batches, part, ranks, passes, decay, lr, width=BLOCK):
             )
 
 
+def _composed(pdf):
+    """The map that an entity's pieces make together, in the order of their parts, and their one starting vector, if any."""
+    pdf = pdf.sort_values("part", kind="stable")
+    rank = int(pdf["rank"].iloc[0])
+    A = np.stack([np.asarray(a, dtype=float).reshape(rank, rank) for a in pdf["a"]])
+    b = np.stack([np.asarray(x, dtype=float) for x in pdf["b"]])
+    starts = [x for x in pdf["x0"] if x is not None]
+    return *compose_ordered(A, b), starts
+
+
+def join_pieces(pdf):
+    """Neighbouring pieces of one entity and rank as one piece of the same form, numbered by ``block``."""
+    A, b, starts = _composed(pdf)
+    first = pdf.iloc[:1]
+    return first[["side", "id", "rank"]].assign(
+        part=first["block"], x0=[starts[0] if starts else None], a=[A.ravel().tolist()], b=[b.tolist()]
+    )
+
+
 def finish_partials(pdf, passes):
     """Combine one entity's PARTIAL pieces of one rank, in partition order, and run the passes.
 
@@ -300,16 +319,12 @@ def finish_partials(pdf, passes):
     """
     import pandas as pd
 
-    pdf = pdf.sort_values("part", kind="stable")
-    rank = int(pdf["rank"].iloc[0])
-    A = np.stack([np.asarray(a, dtype=float).reshape(rank, rank) for a in pdf["a"]])
-    b = np.stack([np.asarray(x, dtype=float) for x in pdf["b"]])
-    starts = [x for x in pdf["x0"] if x is not None]
+    At, bt, starts = _composed(pdf)
     if len(starts) != 1:
         raise ValueError(
             f"entity {pdf['id'].iloc[0]} has {len(starts)} starting vectors across partitions"
         )
-    At, bt = compose_ordered(A, b)
+    rank = len(bt)
     x0 = np.asarray(starts[0], dtype=float)[None]
     rows = []
     for p in passes:

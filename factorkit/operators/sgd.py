@@ -22,7 +22,8 @@ Execution plan for one fold (both sides at once):
    steps into one affine map and applies it ``passes`` times
    (:mod:`factorkit.operators.fold_kernel`);
 4. only entities cut by partition boundaries (at most two per partition)
-   pass through a second, small grouping that composes their pieces.
+   pass through a second, small grouping that composes their pieces; an
+   entity with very many pieces has them joined in rounds before.
 
 Starting vectors (seeded ones are hashed once per distinct id) are attached
 to the events by equi-joins on the counterpart id before the range shuffle.
@@ -68,6 +69,9 @@ _STAGE_SCHEMA = T.StructType(
         T.StructField("factors", T.ArrayType(T.DoubleType())),
     ]
 )
+#: At most so many pieces of one entity meet in a group.
+PIECES = 64
+_PIECE_SCHEMA = "side int, id bigint, rank int, part int, x0 array<double>, a array<double>, b array<double>"
 _FINISHED_SCHEMA = "side int, id bigint, rank int, passes int, factors array<double>"
 
 
@@ -297,9 +301,9 @@ def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pas
     finals = staged.where(F.col("state") == fold_kernel.FINAL).select("side", "id", "rank", "passes", "factors")
     # At most two pieces per range partition: a small hash partitioning suffices.
     n_small = max(1, min(pieces_partitions or 1, stream.sparkSession.sparkContext.defaultParallelism))
+    pieces = staged.where(F.col("state") == fold_kernel.PARTIAL).select("side", "id", "rank", "part", "x0", "a", "b")
     pieces = (
-        staged.where(F.col("state") == fold_kernel.PARTIAL)
-        .select("side", "id", "rank", "part", "x0", "a", "b")
+        _joined_in_rounds(pieces, pieces_partitions or 1)
         .repartition(n_small, "side", "rank", "id")
         .groupBy("side", "rank", "id")
         .applyInPandas(finish, _FINISHED_SCHEMA)
@@ -318,6 +322,22 @@ def _run_fold(stream: DataFrame, params: SGDParams, passes: int, ranks=None, pas
     return fitted, staged
 
 
+def _joined_in_rounds(pieces: DataFrame, partitions: int) -> DataFrame:
+    """Pieces of entities cut over ``partitions`` partitions, joined until no entity has more than ``PIECES``.
+
+    Each round joins up to ``PIECES`` neighbours, in groups that many tasks
+    share, so that the heaviest entity's pieces never meet in one group.
+    """
+    while partitions > PIECES:
+        pieces = (
+            pieces.withColumn("block", F.floor(F.col("part") / PIECES).cast("int"))
+            .groupBy("side", "rank", "id", "block")
+            .applyInPandas(fold_kernel.join_pieces, _PIECE_SCHEMA)
+        )
+        partitions = -(-partitions // PIECES)
+    return pieces
+
+
 def require_finite(fitted: DataFrame) -> int:
     """Materialise ``fitted`` and fail if any component is NaN or infinite."""
     row = fitted.agg(

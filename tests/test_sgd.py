@@ -72,7 +72,8 @@ def brute_fit(rows, user_vec, item_vec, params):
     return out
 
 
-def test_hot_entity_cut_across_partitions(spark):
+@pytest.mark.parametrize("pieces", [64, 4, 2])
+def test_hot_entity_cut_across_partitions(spark, monkeypatch, pieces):
     # Made-up ratings: one item holds most rows, one user rates it many times,
     # with repeats, equal timestamps and a mix of light users.
     rng = np.random.default_rng(11)
@@ -91,6 +92,17 @@ def test_hot_entity_cut_across_partitions(spark):
     init = Supplied(vectors(spark, list(uvec.items()), "user_id"), vectors(spark, list(ivec.items()), "item_id"))
     from factorkit.operators import sgd as sgd_module
 
+    # With few pieces in a group, the hot item's are joined in several rounds.
+    monkeypatch.setattr(sgd_module, "PIECES", pieces)
+    met = spark.sparkContext.accumulator(0)
+    join = fold_kernel.join_pieces
+
+    def joined(pdf):
+        assert len(pdf) <= pieces
+        met.add(1)
+        return join(pdf)
+
+    monkeypatch.setattr(fold_kernel, "join_pieces", joined)
     saved = sgd_module.EVENTS_PER_PARTITION
     sgd_module.EVENTS_PER_PARTITION = 150  # about 23 range partitions: the hot item spans many
     try:
@@ -102,6 +114,7 @@ def test_hot_entity_cut_across_partitions(spark):
     assert set(got) == set(want)
     for key in want:
         assert got[key] == pytest.approx(list(want[key]), abs=1e-10)
+    assert (met.value > 0) == (pieces < 64)
 
 
 def test_result_does_not_depend_on_row_order(spark, worked):
