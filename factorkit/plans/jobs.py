@@ -418,6 +418,36 @@ def sgd_recommend_for_all_items(spark: SparkSession, tables_dir: str) -> DataFra
     return top_k_by_dot(model.item_factors, model.user_factors, TOP_K, FROZEN.rank, "item_id", "user_id")
 
 
+def refresh_recommendations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The periodic refresh: merge the change feed, refit on all ratings, and recommend what each user has not rated.
+
+    The lists are published as a new version below ``<out>/recommendations``, which readers take from then on.
+    """
+    from factorkit.operators.sgd import SGDFactorizer
+    from factorkit.operators.topk import top_k_by_dot
+    from factorkit.session import fresh_dir
+    from factorkit.sources import versions
+
+    out = out or fresh_dir(spark, "refresh")
+    merged = upsert_rating_updates(spark, tables_dir, f"{out}/ratings")
+    model = SGDFactorizer(FROZEN).fit(merged)
+    lists = top_k_by_dot(model.user_factors, model.item_factors, TOP_K, FROZEN.rank, "user_id", "item_id", seen=merged)
+    root = f"{out}/recommendations"
+    versions.write_version(lists, root, (versions.latest_version(spark, root) or 0) + 1)
+    model.unpersist()
+    return versions.read_version(spark, root)
+
+
+def sgd_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How high the SGD model ranks each user's liked test items, next to ranking by popularity."""
+    from factorkit.operators.ranking import ranking_metrics
+    from factorkit.operators.sgd import SGDFactorizer
+
+    lab = ex.materialised_split(_usable(spark, tables_dir))
+    model = SGDFactorizer(FROZEN).fit(ex.train_of(lab))
+    return ranking_metrics(ex.train_of(lab), ex.test_of(lab), model.user_factors, model.item_factors, FROZEN.rank, TOP_K)
+
+
 # ---------------------------------------------------------------- ALS
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from factorkit.operators import topk
+from factorkit.operators import topk, topk_kernel
 from factorkit.plans import jobs
 
 
@@ -41,6 +41,46 @@ def test_every_plan_matches_brute_force(tables, budget):
         assert [(x.item_id, x.rating) for x in r.recommendations] == want[r.user_id]
 
 
+@pytest.mark.parametrize("budget", [10**9, 1500])
+def test_seen_candidates_are_left_out(spark, tables, budget):
+    q, c, qdf, cdf = tables
+    rng = np.random.default_rng(4)
+    seen = {qid: {cid for cid, _ in c if rng.random() < share} for (qid, _), share in zip(q, [0, 0.5, 0.95, 1] * 10)}
+    pairs = spark.createDataFrame([(qid, cid) for qid, ids in seen.items() for cid in [*ids, 10**6]], "user_id long, item_id long")
+    got = topk.top_k_by_dot(qdf, cdf, 5, 4, "user_id", "item_id", broadcast_bytes=budget, seen=pairs).collect()
+    assert len(got) == len(q)
+    for r in got:
+        left = [x for x in c if x[0] not in seen[r.user_id]]
+        assert [(x.item_id, x.rating) for x in r.recommendations] == brute([(0, dict(q)[r.user_id])], left, 5)[0]
+
+
+@pytest.mark.parametrize("budget", [10**9, 1500])
+def test_positions_equal_a_full_ranking(spark, tables, budget):
+    q, c, qdf, cdf = tables
+    rng = np.random.default_rng(5)
+    kinds = [(qid, cid, rng.integers(0, 3)) for qid, _ in q[:-1] for cid, _ in c]
+    targets, seen = ([(a, b) for a, b, kind in kinds if kind == want] for want in (0, 1))
+    frames = [spark.createDataFrame(x, "user_id long, item_id long") for x in (targets, seen)]
+    got = topk.rank_of_targets(frames[0], qdf, cdf, frames[1], 4, "user_id", "item_id", broadcast_bytes=budget).collect()
+    ranked = brute(q, c, len(c))
+    order = {qid: [cid for cid, _ in ranked[qid] if (qid, cid) not in set(seen)] for qid, _ in q}
+    assert {(r.user_id, r.item_id): r.position for r in got} == {(a, b): order[a].index(b) + 1 for a, b in targets}
+
+
+def test_blocks_that_cannot_enter_a_list_are_skipped(monkeypatch):
+    rng = np.random.default_rng(6)
+    Q, C = rng.random((50, 8)), rng.random((20_000, 8)) * rng.random((20_000, 1))
+    ids = rng.permutation(20_000)
+    cells, scores = [], topk_kernel.scores
+    monkeypatch.setattr(topk_kernel, "scores", lambda a, b: cells.append(len(a) * len(b)) or scores(a, b))
+    found, values = topk_kernel.top_k_block(Q, ids, C, 10)
+    assert sum(cells) < 0.3 * len(Q) * len(C)
+    full = scores(Q, C)
+    for row, own, vals in zip(full, found, values):
+        best = np.lexsort((ids, -row))[:10]
+        assert own.tolist() == ids[best].tolist() and vals.tolist() == row[best].tolist()
+
+
 def test_fewer_candidates_than_k(spark, tables):
     q, c, qdf, cdf = tables
     small = cdf.limit(3)
