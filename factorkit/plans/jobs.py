@@ -438,6 +438,30 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str, out: str | Non
     return versions.read_version(spark, root)
 
 
+def sgd_refit_changed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Refit only the users and items whose ratings the change feed altered, and report them.
+
+    Below ``<out>/factors``, version 1 is the complete model of the ratings before
+    the changes, which a second call with the same folder reads instead of fitting
+    it again, and version 2 takes its place.
+    """
+    from factorkit.operators.refit import changed_entities, refit
+    from factorkit.operators.upsert import merge, published, ratings_candidates
+    from factorkit.session import fresh_dir, stored
+    from factorkit.sources import versions
+
+    out = out or fresh_dir(spark, "refit")
+    before = stored(published(merge(ratings_candidates(_usable(spark, tables_dir)))), "ratings-before")
+    after = upsert_rating_updates(spark, tables_dir, f"{out}/ratings")
+    root = f"{out}/factors"
+    if 1 not in versions.committed_versions(spark, root):
+        versions.write_version(fold(before, FROZEN), root, 1)
+    changed = stored(changed_entities(before, after), "changed-entities")
+    anew, complete = refit(versions.read_version(spark, root, 1), after, changed, FROZEN)
+    versions.write_version(complete, root, 2)
+    return changed.join(anew, ["side", "id"], "left")
+
+
 def sgd_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How high the SGD model ranks each user's liked test items, next to ranking by popularity."""
     from factorkit.operators.ranking import ranking_metrics
@@ -615,6 +639,19 @@ def stream_upsert_rating_updates(spark: SparkSession, tables_dir: str, out: str
     return sj.current_ratings(spark, root)
 
 
+def stream_user_vectors(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Streaming upkeep of user vectors: whoever's ratings change is fitted anew against the stored item vectors."""
+    from factorkit.session import fresh_dir
+    from factorkit.streaming import jobs as sj
+
+    root = out or fresh_dir(spark, "stream_user_vectors")
+    _, items = _valid_stored(spark, tables_dir)
+    sj.start_upsert_state(_usable(spark, tables_dir), root)
+    updates = _table_stream(spark, tables_dir, "rating_updates")
+    sj.run_available(sj.stream_user_vectors(updates, items, root, f"{root}/_checkpoint", FROZEN))
+    return sj.current_user_vectors(spark, root)
+
+
 def stream_model_error_by_day(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Streaming watch of the stored model: its error on arriving rating changes, by day of the change."""
     from factorkit.session import fresh_dir

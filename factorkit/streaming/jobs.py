@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factorkit.operators.sgd import SGDParams
+from factorkit.session import stored
 from factorkit.sources import versions
 
 
@@ -84,6 +86,10 @@ def stream_score_requests(
     return w.start()
 
 
+#: After so many micro-batches a log of changes is merged into its table.
+COMPACT_EVERY = 20
+
+
 def stream_upsert_rating_updates(
     updates: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -97,19 +103,19 @@ def stream_upsert_rating_updates(
     proportional to its messages, not to the table.  A late message with an
     older event time loses the maximum and leaves its pair as it was.
     :func:`start_upsert_state` writes the base table once;
-    :func:`current_ratings` merges base and changes.
+    :func:`current_ratings` merges base and changes.  Every ``COMPACT_EVERY``
+    batches the changes are merged into a new version of the base, so reading
+    does not get dearer with the number of batches.
     """
-    from factorkit.operators.upsert import merge_key, update_candidates
-
-    cands = update_candidates(updates)
-    winners = cands.groupBy("user_id", "item_id").agg(F.max(merge_key()).alias("w"))
 
     def write(batch: DataFrame, batch_id: int):
-        from factorkit.operators.upsert import unpack
+        from factorkit.operators.upsert import merge, unpack
 
         unpack(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            versions.compact(batch.sparkSession, f"{root}/base", f"{root}/changes", merge)
 
-    w = winners.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = _winning_updates(updates).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -140,26 +146,80 @@ def stream_model_error(
     return w.start()
 
 
+def _winning_updates(updates: DataFrame) -> DataFrame:
+    """The winning update of each pair so far; a streaming aggregation keeps it in checkpointed state."""
+    from factorkit.operators.upsert import merge_key, update_candidates
+
+    return update_candidates(updates).groupBy("user_id", "item_id").agg(F.max(merge_key()).alias("w"))
+
+
+def stream_user_vectors(
+    updates: DataFrame, items: DataFrame, root: str, checkpoint: str, params: SGDParams = SGDParams(),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep users' vectors current as their ratings change, fitted against fixed item vectors.
+
+    ``items`` are valid vectors (item_id, factors), and :func:`start_upsert_state`
+    has written the ratings under ``root``.  Each micro-batch records the changed
+    pairs as :func:`stream_upsert_rating_updates` does, refits just the users that
+    it names from all their ratings, and logs their vectors under its own number.
+    A replayed batch replaces its own folders.  :func:`current_user_vectors` reads
+    the result.
+    """
+
+    def write(batch: DataFrame, batch_id: int):
+        from factorkit.operators.factors import distinct_ids, init_factors
+        from factorkit.operators.sgd import Supplied, fold, side_table
+        from factorkit.operators.upsert import merge, published, unpack
+
+        spark = batch.sparkSession
+        unpack(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        named = spark.read.parquet(f"{root}/changes/batch={batch_id}").select("user_id").distinct()
+        own = versions.with_log(spark, f"{root}/base", f"{root}/changes").join(named, "user_id", "left_semi")
+        rated = stored(published(merge(own)).join(items, "item_id", "left_semi"), "changed-users")
+        starts = stored(init_factors(distinct_ids(rated, "user_id"), "user_id", "user", params.seed, params.rank), "user-starts")
+        fitted = fold(rated, params, Supplied(starts, items), sides=("user",))
+        counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+        # A user whose last usable rating was withdrawn is logged without a vector.
+        vectors = named.join(counts, "user_id", "left").join(side_table(fitted, "user"), "user_id", "left")
+        vectors.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{root}/vector_changes/batch={batch_id}")
+        fitted.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            versions.compact(spark, f"{root}/base", f"{root}/changes", merge)
+            versions.compact(spark, f"{root}/vectors", f"{root}/vector_changes", _latest_vectors)
+
+    w = _winning_updates(updates).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def _latest_vectors(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("user_id").agg(F.max_by(F.struct("n_ratings", "factors", "batch"), "batch").alias("r"))
+    return latest.select("user_id", "r.*")
+
+
+def current_user_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The latest vector of every user that a message named and who has a usable rating."""
+    rows = versions.with_log(spark, f"{root}/vectors", f"{root}/vector_changes")
+    if rows is None:
+        return spark.createDataFrame([], "user_id bigint, n_ratings bigint, factors array<double>")
+    return _latest_vectors(rows).where(F.col("n_ratings") > 0).select("user_id", "n_ratings", "factors")
+
+
 def start_upsert_state(usable: DataFrame, root: str) -> None:
     """Write the base merge state (``<root>/base``) from the usable ratings, unless it exists."""
     from factorkit.operators.upsert import merge, ratings_candidates
 
     spark = usable.sparkSession
-    if 0 not in versions.committed_versions(spark, f"{root}/base"):
+    if not versions.committed_versions(spark, f"{root}/base"):
         versions.write_version(merge(ratings_candidates(usable)), f"{root}/base", 0)
 
 
 def current_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """The published ratings: base state and every committed change merged per pair.
+    """The published ratings: the latest base and every later committed change, merged per pair.
 
-    The merge is one aggregation with map-side partial aggregation; running
-    the batch upsert over the same inputs writes the same table compacted.
+    The merge is one aggregation with map-side partial aggregation.
     """
-    from factorkit.operators.upsert import STATE_COLUMNS, merge, published
-
-    base = versions.read_version(spark, f"{root}/base")
-    fs_changes = f"{root}/changes"
-    if versions.path_exists(spark, fs_changes):
-        changes = spark.read.parquet(fs_changes).select(*STATE_COLUMNS)
-        base = base.select(*STATE_COLUMNS).unionByName(changes)
-    return published(merge(base))
+    from factorkit.operators.upsert import merge, published
+
+    return published(merge(versions.with_log(spark, f"{root}/base", f"{root}/changes")))

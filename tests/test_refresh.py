@@ -8,8 +8,10 @@ import pytest
 
 from conftest import data_dir
 from factorkit.operators.sgd import fold
+from factorkit.operators.upsert import merge, published, ratings_candidates
 from factorkit.plans import experiments as ex
 from factorkit.plans import jobs
+from factorkit.sources import versions
 
 D = "sf0.001"
 
@@ -69,6 +71,27 @@ def test_ranking_metrics_equal_brute_force(spark):
         assert r.mean_position == pytest.approx(sum(places) / len(places), abs=1e-6)
 
 
+def test_refit_equals_a_full_fit(spark, tmp_path):
+    d = data_dir(D)
+    got = {(r.side, r.id): r for r in jobs.sgd_refit_changed(spark, d, str(tmp_path)).collect()}
+    before = jobs._usable(spark, d)
+    before = published(merge(ratings_candidates(before))).collect()
+    merged = jobs.upsert_rating_updates(spark, d)
+    own = [defaultdict(set), defaultdict(set)]
+    for held, rows in zip(own, (before, merged.collect()), strict=True):
+        for r in rows:
+            for key in (("user", r.user_id), ("item", r.item_id)):
+                held[key].add(tuple(r))
+    old, new = own
+    want = {k: "new" if k not in old else "removed" if k not in new else "changed" for k in {*old, *new} if old.get(k) != new.get(k)}
+    assert {k: r.change for k, r in got.items()} == want and set(want.values()) > {"changed"}
+    full = {(r.side, r.id): r.factors for r in fold(merged, jobs.FROZEN).collect()}
+    table = {(r.side, r.id): r.factors for r in versions.read_version(spark, f"{tmp_path}/factors").collect()}
+    assert table.keys() == full.keys()
+    assert all(table[k] == pytest.approx(full[k], abs=1e-9) for k in full)
+    assert all((r.factors is None) if r.change == "removed" else r.factors == table[k] for k, r in got.items())
+
+
 def test_ranking_metrics_without_liked_items(spark):
     from factorkit.operators.ranking import ranking_metrics
 

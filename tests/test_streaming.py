@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
 from compare import assert_same, spark_rows
 from conftest import data_dir
-from factorkit.operators import upsert
+from factorkit.operators import fold_kernel, upsert
+from factorkit.operators.factors import init_factors
 from factorkit.operators.scoring import predict
 from factorkit.plans import jobs
+from factorkit.sources import versions
 from factorkit.sources.rating_lines import ingest_rating_lines
 from factorkit.streaming import jobs as sj
 
@@ -90,6 +93,57 @@ def test_stream_upsert_survives_restart(spark, base, updates, tmp_path):
     assert sorted(sj.current_ratings(spark, state).collect()) == want
 
 
+def test_log_is_merged_while_readers_go_on(spark, base, updates, tmp_path, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 2)
+    want = sorted(upsert.published(upsert.upsert(base, updates)).collect())
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    sj.start_upsert_state(base, state)
+    copy_into(spark, land(updates, str(tmp_path / "landed"), 5), src)
+    sj.run_available(sj.stream_upsert_rating_updates(sj.file_stream(spark, src, updates.schema, max_files=1), state, str(tmp_path / "ck")))
+    batches = versions.committed_versions(spark, f"{state}/changes", "batch")
+    assert versions.committed_versions(spark, f"{state}/base") == [0, *(b + 1 for b in batches if b % 2)]
+    current = sj.current_ratings(spark, state)
+    assert sum("/changes/" in f for f in current.inputFiles()) <= len(batches) % 2 * 8
+    assert sorted(current.collect()) == want
+    # A folder that was not written to its end does not count, and merging twice changes nothing.
+    upsert.update_candidates(updates).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{state}/changes/batch=99")
+    for _ in range(2):
+        versions.compact(spark, f"{state}/base", f"{state}/changes", upsert.merge)
+        assert sorted(sj.current_ratings(spark, state).collect()) == want
+
+
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_user_vectors_follow_the_changes(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", compact_every)
+    d = data_dir("sf0.001")
+    updates = spark.read.parquet(f"{d}/rating_updates.parquet")
+    _, items = jobs._valid_stored(spark, d)
+    # Made-up messages: a user without other ratings whose only rating is withdrawn later.
+    extra = [(10**15 + i, 999_999, items.first().item_id, r, 10 + i, T0) for i, r in enumerate((4.0, None))]
+    updates = updates.unionByName(spark.createDataFrame(extra, updates.schema))
+    src, root, ck = str(tmp_path / "src"), str(tmp_path / "root"), str(tmp_path / "ck")
+    sj.start_upsert_state(jobs._usable(spark, d), root)
+    landed = land(updates, str(tmp_path / "landed"), 3)
+    for some in (landed[:1], landed[1:]):  # stopped and started again in between
+        copy_into(spark, some, src)
+        sj.run_available(sj.stream_user_vectors(sj.file_stream(spark, src, updates.schema, max_files=1), items, root, ck))
+    got = {r.user_id: r for r in sj.current_user_vectors(spark, root).collect()}
+
+    vec = {r.item_id: r.factors for r in items.collect()}
+    history = defaultdict(list)
+    for r in upsert.published(upsert.upsert(jobs._usable(spark, d), updates)).collect():
+        if r.item_id in vec:
+            history[r.user_id].append((r.ts, r.item_id, r.rating))
+    named = {r.user_id for r in upsert.update_candidates(updates).collect()} & history.keys()
+    assert got.keys() == named and 999_999 not in named
+    starts = spark.createDataFrame([(u,) for u in named], "user_id long")
+    starts = {r.user_id: r.factors for r in init_factors(starts, "user_id", "user", 42, 15).collect()}
+    for user in sorted(named)[:40]:
+        rows = sorted(history[user])
+        want = fold_kernel.direct_fold(starts[user], [vec[i] for _, i, _ in rows], [x for *_, x in rows], 0.1, 0.01, 31)
+        assert got[user].n_ratings == len(rows) and got[user].factors == pytest.approx(list(want), abs=1e-9)
+
+
 def test_stream_ingest_survives_restart(spark, tmp_path):
     lines = spark.read.parquet(f"{data_dir('odd')}/rating_lines.parquet")
     want = spark_rows(ingest_rating_lines(lines, str(tmp_path / "r"), str(tmp_path / "q")))
