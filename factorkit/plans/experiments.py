@@ -7,6 +7,8 @@ tables are materialised once (by the fit) and reused for scoring.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +65,29 @@ def sgd_holdout_predictions(ratings: DataFrame, params: SGDParams = SGDParams(),
     return scored.where(F.col("prediction") != F.lit(0.0)).select(
         "user_id", "item_id", "rating", "ts", "prediction"
     )
+
+
+def year_start(year: int) -> int:
+    """Epoch seconds of the year's first moment, UTC."""
+    return int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp())
+
+
+def sgd_backtest(ratings: DataFrame, years: range, params: SGDParams = SGDParams()) -> DataFrame:
+    """For each year, fit on all ratings before it and measure the error on those in it.
+
+    One row per year: year, rmse, mean_rmse (the same rows predicted as the mean of
+    the training ratings), scored_rows and test_rows.  Both errors are null when
+    nothing could be scored.
+    """
+    rows = []
+    for year in years:
+        train = ratings.where(F.col("ts") < year_start(year))
+        test = ratings.where((F.col("ts") >= year_start(year)) & (F.col("ts") < year_start(year + 1)))
+        model = SGDFactorizer(params).fit(train)
+        usual = train.agg(F.avg("rating")).first()[0]
+        scored = F.col("prediction") != 0.0
+        errors = (F.sqrt(F.avg(F.when(scored, F.pow(F.col("rating") - x, 2)))) for x in (F.col("prediction"), F.lit(usual).cast("double")))
+        found = model.transform(test).agg(*errors, F.count(F.when(scored, 1)), F.count(F.lit(1))).first()
+        model.unpersist()
+        rows.append((year, *found))
+    return ratings.sparkSession.createDataFrame(rows, "year int, rmse double, mean_rmse double, scored_rows bigint, test_rows bigint")

@@ -438,6 +438,27 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str, out: str | Non
     return versions.read_version(spark, root)
 
 
+def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalog item with a usable vector, the ten other items most like it."""
+    from factorkit.operators.similar import similar_items as _similar
+
+    _, items = _valid_stored(spark, tables_dir)
+    return _similar(items, TOP_K, FROZEN.rank)
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with the prediction it was served and the rating its user gave next."""
+    from factorkit.operators.outcomes import next_ratings
+
+    followed = next_ratings(predict_ratings(spark, tables_dir), _usable(spark, tables_dir), load_table(spark, tables_dir, "rating_updates"))
+    return followed.select("request_id", "user_id", "item_id", "prediction", "rating", "rated_at")
+
+
+def sgd_backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the SGD model on each year from 2019 to 2026, fitted on everything rated before it."""
+    return ex.sgd_backtest(_usable(spark, tables_dir), range(2019, 2027), FROZEN)
+
+
 def sgd_refit_changed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Refit only the users and items whose ratings the change feed altered, and report them.
 

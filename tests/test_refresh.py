@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import assert_same
 from conftest import data_dir
+from factorkit.operators.outcomes import REQUEST_OUTCOMES_SQL, next_ratings
 from factorkit.operators.sgd import fold
+from factorkit.operators.similar import SIMILAR_ITEMS_SQL
 from factorkit.operators.upsert import merge, published, ratings_candidates
 from factorkit.plans import experiments as ex
 from factorkit.plans import jobs
@@ -100,3 +105,33 @@ def test_ranking_metrics_without_liked_items(spark):
     users, items = (spark.createDataFrame(vec, f"{c} long, factors array<double>") for c in ("user_id", "item_id"))
     rows = ranking_metrics(train, train.limit(0), users, items, 1).collect()
     assert [(r.model, r.n_users, r.precision, r.recall, r.mean_position) for r in rows] == [("sgd", 0, None, None, None), ("popular", 0, None, None, None)]
+
+
+@pytest.mark.parametrize("scale", [D, "odd"])
+@pytest.mark.parametrize("job, sql", [(jobs.similar_items, SIMILAR_ITEMS_SQL), (jobs.request_outcomes, REQUEST_OUTCOMES_SQL)])
+def test_jobs_match_reference_sql(spark, job, sql, scale):
+    assert_same(job(spark, data_dir(scale)), sql, data_dir(scale))
+
+
+def test_outcomes_at_the_same_moment(spark):
+    # Made-up requests and ratings around one moment, to the microsecond.
+    at = [datetime(2026, 1, 1, 0, 0, 5, us, tzinfo=timezone.utc) for us in (0, 1)]
+    second = int(at[0].timestamp())
+    requests = spark.createDataFrame([(1, 1, 1, at[0]), (2, 1, 1, at[1]), (3, None, 1, at[0]), (4, 2, 1, at[0])], "request_id long, user_id long, item_id long, requested_at timestamp")
+    usable = spark.createDataFrame([(1, 1, 5.0, second), (1, 1, 2.0, second + 9)], "user_id long, item_id long, rating double, ts long")
+    updates = spark.createDataFrame([(7, 1, 1, 1.0, second), (8, 1, 1, 3.0, second), (9, 1, 1, None, second + 1)], "update_id long, user_id long, item_id long, rating double, ts long")
+    got = {r.request_id: (r.rating, r.rated_at) for r in next_ratings(requests, usable, updates).collect()}
+    assert got == {1: (3.0, second), 2: (2.0, second + 9), 3: (None, None), 4: (None, None)}
+
+
+def test_backtest_fits_on_earlier_years_only(spark):
+    ratings = jobs._usable(spark, data_dir(D))
+    got = ex.sgd_backtest(ratings, range(2017, 2021)).collect()
+    assert [r.year for r in got] == [2017, 2018, 2019, 2020]
+    assert got[0][1:] == (None, None, 0, 0) and got[1].scored_rows == 0 < got[1].test_rows
+    start = ex.year_start(2020)
+    users, items = vectors(fold(ratings.where(F.col("ts") < start), jobs.FROZEN))
+    rows = ratings.where((F.col("ts") >= start) & (F.col("ts") < ex.year_start(2021))).collect()
+    errors = [(r.rating - dot(users[r.user_id], items[r.item_id])) ** 2 for r in rows if r.user_id in users and r.item_id in items]
+    assert (got[3].test_rows, got[3].scored_rows) == (len(rows), len(errors))
+    assert got[3].rmse == pytest.approx((sum(errors) / len(errors)) ** 0.5, abs=1e-9)
