@@ -1,22 +1,21 @@
-"""Approximate top-k recommendation with a clustered (IVF) index of the candidates.
-
-Candidates (items) are clustered with MLlib's ``KMeans``.  For a query
-vector q and a cluster with centre mu and radius r, every member x obeys
-``q.x <= q.mu + |q| r``; a query visits clusters in decreasing order of this
-bound and scores only the members of its first ``probes`` clusters, exactly.
-So a listed rating is always the true dot product; what may be missed is an
-item in an unvisited cluster.
-
-``probes`` is calibrated per run: on a random sample of queries the exact
-top-k (:mod:`factorkit.operators.topk_kernel`) is compared with the
-approximate one for growing ``probes`` until the mean recall reaches the
-target.  The index is broadcast after a size check; a catalog beyond the
-budget falls back to the exact distributed plan.
+"""Approximate top-k recommendation over a stored, clustered index of the candidates.
+
+Candidates (items) are clustered with MLlib's ``KMeans`` and stored by cluster.
+For a query vector q and a cluster with centre mu and radius r, every member x
+obeys ``q.x <= q.mu + |q| r``; a query is sent to the clusters where this bound is
+highest, and meets only their members.  So a listed rating is always the true
+dot product; what may be missed is an item in a cluster not visited.
+
+How many clusters to visit is worked out from a sample of queries, whose exact
+lists show in which clusters the best candidates lie.  Only centres and sizes
+go through the driver.  The candidates may be as many as storage holds, and
+no task holds more than a piece of a cluster.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -24,52 +23,65 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorkit.operators import topk_kernel
-from factorkit.operators.topk import DEFAULT_BROADCAST_BYTES, _collect_matrix, _rows_bytes, _vectors, top_k_by_dot
-
-
-def build_index(candidates: DataFrame, rank: int, n_clusters: int, seed: int = 42):
-    """Cluster the candidates; returns (ids, vectors, offsets, centroids, radii) sorted by cluster."""
-    feats = candidates.select("cid", "v", array_to_vector("v").alias("features"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="features", predictionCol="cluster").fit(feats)
-    assigned = model.transform(feats).select("cid", "v", "cluster")
-    table = assigned.toArrow()
-    ids = table.column("cid").to_numpy().astype(np.int64)
-    X = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), rank)
-    cl = table.column("cluster").to_numpy().astype(np.int64)
-    order = np.lexsort((ids, cl))
-    ids, X, cl = ids[order], np.ascontiguousarray(X[order]), cl[order]
-    counts = np.bincount(cl, minlength=n_clusters)
-    offsets = np.concatenate(([0], np.cumsum(counts)))
-    centroids = np.zeros((n_clusters, rank))
-    radii = np.zeros(n_clusters)
-    for c in range(n_clusters):
-        lo, hi = offsets[c], offsets[c + 1]
-        if hi > lo:
-            centroids[c] = X[lo:hi].mean(axis=0)
-            radii[c] = np.linalg.norm(X[lo:hi] - centroids[c], axis=1).max()
-    return ids, X, offsets, centroids, radii
-
-
-def calibrate_probes(sample_Q, index, k, target):
-    """Smallest number of clusters to visit whose recall on ``sample_Q`` reaches ``target``."""
-    ids, X, offsets, centroids, radii = index
-    if sample_Q.shape[0] == 0:
-        return centroids.shape[0]
-    exact_ids, _ = topk_kernel.top_k_block(sample_Q, *_by_id(ids, X), k)
-    n_clusters = centroids.shape[0]
-    probes = 1
-    while probes < n_clusters:
-        approx_ids, _ = topk_kernel.approx_top_k_block(sample_Q, ids, X, offsets, centroids, radii, k, probes)
-        if topk_kernel.recall(approx_ids, exact_ids) >= target:
-            return probes
-        probes = min(n_clusters, math.ceil(probes * 1.5))
-    return n_clusters
-
-
-def _by_id(ids, X):
-    order = np.argsort(ids, kind="stable")
-    return ids[order], X[order]
+from factorkit.operators import approx_kernel
+from factorkit.operators._shipping import ship_by_value
+from factorkit.operators.topk import _collect_matrix, _vectors, top_k_by_dot
+from factorkit.session import stored
+
+ship_by_value(approx_kernel)
+
+#: Centres are fitted to about so many candidates at most; all candidates are indexed.
+FIT_ROWS = 100_000
+MOST_CLUSTERS = 4096
+#: Candidates in a piece of a cluster, and queries that meet it in one task, at most (about).
+PIECE = 50_000
+QUERIES = 1_000_000
+
+
+@dataclass
+class Index:
+    """Candidates by ``piece`` of their cluster, and what the driver knows of each cluster."""
+
+    members: DataFrame
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+    first: np.ndarray
+    pieces: np.ndarray
+
+
+def build_index(candidates: DataFrame, rank: int, n: int, seed: int = 42) -> Index:
+    """Cluster and store the ``n`` candidates (``cid``, ``v``), about the square root of ``n`` in a cluster."""
+    sample = stored(candidates.sample(fraction=min(1.0, FIT_ROWS / n), seed=seed).select("v").distinct(), "index-sample")
+    clusters = min(MOST_CLUSTERS, math.isqrt(n), sample.count())
+    if clusters < 2:  # too little to cluster
+        centres = np.array(candidates.first().v)[None]
+    else:
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=10)
+        centres = np.array(kmeans.fit(sample.select(array_to_vector("v").alias("features"))).clusterCenters())
+    members = candidates.mapInArrow(approx_kernel.assign_batches(centres, rank), "cid bigint, v array<double>, cluster int, apart double")
+    members = stored(members, "clustered")
+    known = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("radius")).toArrow()
+    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    at = known["cluster"].to_numpy()
+    sizes[at], radii[at] = known["n"].to_numpy(), known["radius"].to_numpy()
+    pieces = -(-sizes // PIECE)
+    first = np.cumsum(pieces) - pieces
+    own, start = (F.get(F.lit(x.tolist()), F.col("cluster")) for x in (pieces, first))
+    piece = (start + F.pmod(F.xxhash64("cid"), own)).cast("int")
+    return Index(members.select(piece.alias("piece"), "cluster", "cid", "v"), centres, radii, sizes, first, pieces)
+
+
+def probes_for(sample: DataFrame, candidates: DataFrame, index: Index, k: int, rank: int, target: float) -> int:
+    """How many clusters the sampled queries must visit to find the share ``target`` of their exact lists."""
+    lists = top_k_by_dot(sample, candidates, k, rank, "qid", "cid", vec_col="v")
+    best = lists.select("qid", F.explode("recommendations.cid").alias("cid")).join(index.members, "cid").select("qid", "cluster").toArrow()
+    ids, Q = _collect_matrix(sample, "qid", rank)
+    if not len(best):
+        return 1
+    order = approx_kernel.visiting_order(Q, index.centres, index.radii)
+    places = np.argsort(order, axis=1)[np.searchsorted(ids, best["qid"].to_numpy()), best["cluster"].to_numpy()]
+    return int(np.sort(places)[math.ceil(target * len(places)) - 1]) + 1
 
 
 def approx_top_k_by_dot(
@@ -82,25 +94,28 @@ def approx_top_k_by_dot(
     vec_col: str = "factors",
     target_recall: float = 0.95,
     sample_size: int = 1000,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     seed: int = 42,
 ) -> DataFrame:
-    """``(query_id, recommendations array<struct<cand_id, rating>>)``, approximately the top k."""
+    """``(query_id, recommendations array<struct<cand_id, rating>>)``, approximately the top k.
+
+    Ids are distinct and vectors valid.  Lists are as long as exact ones.
+    """
     q = _vectors(queries, query_id, vec_col, "qid")
     c = _vectors(candidates, cand_id, vec_col, "cid")
-    n_c = c.count()
-    if _rows_bytes(n_c, rank) > broadcast_bytes or n_c <= 4 * k:
-        return top_k_by_dot(queries, candidates, k, rank, query_id, cand_id, vec_col, broadcast_bytes=broadcast_bytes)
-    n_clusters = max(2, int(math.sqrt(n_c)))
-    index = build_index(c, rank, n_clusters, seed)
-    n_q = q.count()
-    sample = q.sample(fraction=min(1.0, sample_size / max(1, n_q)), seed=seed)
-    _, sample_Q = _collect_matrix(sample, "qid", rank)
-    probes = calibrate_probes(sample_Q, index, k, target_recall)
-    bc = queries.sparkSession.sparkContext.broadcast(index)
-    schema = f"{query_id} bigint, recommendations array<struct<{cand_id}:bigint,rating:double>>"
-
-    def run(batches):
-        yield from topk_kernel.approx_recommend_batches(batches, bc.value, k, rank, probes, query_id, cand_id)
-
-    return q.mapInArrow(run, schema)
+    n_q, n_c = q.count(), c.count()
+    if not n_c or not n_q:
+        return top_k_by_dot(queries, candidates, k, rank, query_id, cand_id, vec_col)  # empty lists, or none
+    index = build_index(c, rank, n_c, seed)
+    sample = stored(q.sample(fraction=min(1.0, sample_size / n_q), seed=seed), "sampled-queries")
+    probes = probes_for(sample, c, index, k, rank, target_recall)
+
+    # A query visits a piece once, so salts bound the queries of a task whatever clusters they prefer.
+    salts = -(-n_q // QUERIES)
+    send = approx_kernel.send_batches(index.centres, index.radii, index.sizes, index.first, index.pieces, probes, k, salts, rank)
+    rows = "piece int, salt int, asks boolean, id bigint, v array<double>"
+    members = index.members.select("piece", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), F.lit(False).alias("asks"), F.col("cid").alias("id"), "v")
+    met = members.unionByName(q.mapInArrow(send, rows)).repartition("piece", "salt").sortWithinPartitions("piece", "salt", "asks")
+    found = met.mapInArrow(approx_kernel.search_batches(k, rank), "qid bigint, found array<struct<loss: double, cid: bigint>>")
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k)
+    named = F.transform(best, lambda x: F.struct(x["cid"].alias(cand_id), (-x["loss"]).alias("rating")))
+    return found.groupBy(F.col("qid").alias(query_id)).agg(named.alias("recommendations"))

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from factorkit.operators import topk, topk_kernel
+from factorkit.operators import approx, topk, topk_kernel
 from factorkit.plans import jobs
 
 
@@ -103,6 +103,21 @@ def test_recommend_jobs_match_reference_sql(spark, job, sql, scale):
     assert_same(job(spark, d), sql, d)
 
 
+@pytest.mark.parametrize("n_items, piece, queries", [(1, 50_000, 10**6), (3, 50_000, 10**6), (60, 4, 7), (0, 50_000, 10**6)])
+def test_approx_lists_are_complete_whatever_the_sizes(tables, monkeypatch, n_items, piece, queries):
+    q, c, qdf, cdf = tables
+    monkeypatch.setattr(approx, "PIECE", piece)
+    monkeypatch.setattr(approx, "QUERIES", queries)
+    some = cdf.orderBy("item_id").limit(n_items)
+    held = {r.item_id: r.factors for r in some.collect()}
+    got = approx.approx_top_k_by_dot(qdf, some, 5, 4, "user_id", "item_id", target_recall=1.0).collect()
+    want = brute(q, list(held.items()), 5)
+    assert len(got) == len(q)
+    hits = [len({x.item_id for x in r.recommendations} & {i for i, _ in want[r.user_id]}) for r in got]
+    assert all(len(r.recommendations) == len(want[r.user_id]) for r in got)
+    assert sum(hits) >= 0.99 * sum(map(len, want.values()))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_recall_and_exact_ratings(spark, scale):
     d = data_dir(scale)
