@@ -25,7 +25,7 @@ ship_by_value(near_kernel)
 
 TREES = 10
 CELL = 256
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 26
 SIGNED = "row long, doc_id long, copy_key binary, shingles binary, labels array<long>"
 
 
@@ -60,14 +60,14 @@ def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Those of ``rows`` whose ``row`` is in ``wanted``, and a few others.
 
     Every wanted number sets one of ``FILTER_BITS`` bits, which go to all tasks,
-    32 MB at most.  A join that follows then shuffles little but what it needs.
+    8 MB in all.  A join that follows then shuffles little but what it needs.
     """
     bit = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
     own = F.expr("shiftleft(1L, cast(bit & 63 as int))")
     words = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(own).alias("bits")).toArrow()
     held = np.zeros(FILTER_BITS // 64, np.int64)
     held[words["word"].to_numpy()] = words["bits"].to_numpy()
-    test = F.pandas_udf(near_kernel.bit_test(rows.sparkSession.sparkContext.broadcast(held)), "boolean")
+    test = F.arrow_udf(near_kernel.bit_test(rows.sparkSession.sparkContext.broadcast(held)), "boolean")
     return rows.where(test(bit))
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 #: Bytes of text and documents hashed at once, which bounds a task's working memory.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -106,11 +105,11 @@ def sign_batches(words: int, trees: int, depth: int):
 
 
 def bit_test(held):
-    """Pandas function: whether each bit number is set in the broadcast words of 64 bits."""
+    """Arrow function: whether each bit number is set in the broadcast words of 64 bits."""
 
-    def run(bits: pd.Series) -> pd.Series:
+    def run(bits: pa.Array) -> pa.Array:
         words, bits = held.value, bits.to_numpy()
-        return pd.Series((words[bits >> 6] >> (bits & 63) & 1).astype(bool))
+        return pa.array((words[bits >> 6] >> (bits & 63) & 1).astype(bool))
 
     return run
 
