@@ -35,7 +35,7 @@ def _windows(df: DataFrame, text: str, out: str, first: str = "0") -> DataFrame:
     steps, step = [ranked], 1
     while step < WINDOW:
         steps.append(f"{ranked}_{step}")
-        df = df.withColumn(steps[-1], F.expr(f"transform({steps[-2]}, (h, i) -> least(h, get({steps[-2]}, i + {step})))"))
+        df = df.withColumn(steps[-1], F.expr(f"zip_with({steps[-2]}, slice({steps[-2]}, {step + 1}, 2147483647), (a, b) -> least(a, b))"))
         step *= 2
     last = steps[-1]
     full = f"slice({last}, 1, greatest(size({last}) - {WINDOW - 1}, if({first} > 0, 0, 1)))"
