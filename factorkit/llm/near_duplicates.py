@@ -1,10 +1,10 @@
-"""Join documents by the Jaccard similarity of their word n-grams, with a MinHash LSH forest.
+"""Join documents by the Jaccard similarity of their word n-grams, with MinHash labels.
 
 Exact copies are gathered first, and one of each stands for all.  Every text
-gets one label path in each tree of a forest; texts that share a path's
-beginning are candidates.  The beginning is shortened from the deepest level
-until the expected recall at the wanted similarity is reached.  Candidates are
-then compared by their exact shingle sets.
+gets one label in each of several tables, made of a few minimum hashes; texts
+that share a label, a *node*, are candidates.  A label is as long as the expected
+recall at the wanted similarity allows.  Candidates are then compared by their
+exact shingle sets.
 
 A node may hold very many similar texts.  Its texts are dealt into cells of
 bounded size, and each two cells are compared by a task of their own, which
