@@ -12,6 +12,7 @@ tokens (below 0 where pieces join up).
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 from types import ModuleType
@@ -23,6 +24,8 @@ SPACE = "▁"
 KEPT = 400_000
 #: Stretches of text that begin in the start state: white space and what follows it.
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: The start state, as chunks name it.
+START = '[null, []]'
 
 
 class Transducer:
@@ -77,13 +80,13 @@ class Transducer:
         state[char] = self.state(key), tokens
         return state[char]
 
-    def run(self, text: str) -> int:
-        """Tokens of a text read from the start state."""
-        state, total = self.start, 0
+    def run(self, text: str, state: dict | None = None) -> tuple[dict, int]:
+        """The state after a text, read from ``state`` or the start, and its tokens."""
+        state, total = state or self.start, 0
         for char in text:
             state, tokens = state.get(char) or self.step(state, char)
             total += tokens
-        return total
+        return state, total
 
     def stretch(self, text: str) -> int:
         found = self.words.get(text)
@@ -92,7 +95,7 @@ class Transducer:
                 self.words.clear()
             if len(self.states) > KEPT:
                 self.forget()
-            found = self.run(text)
+            found = self.run(text)[1]
             if len(text) < 64:
                 self.words[text] = found
         return found
@@ -101,6 +104,22 @@ class Transducer:
         """Tokens of a text that begins with white space."""
         return sum(map(self.stretch, STRETCH.findall(text.replace(" ", SPACE))))
 
+    def through(self, text: str, entry: str) -> tuple[str, int]:
+        """The state after a chunk that is entered in the state ``entry``, and the chunk's tokens."""
+        text = text.replace(" ", SPACE)
+        last, open_starts = json.loads(entry)
+        # White space goes on with white space before it, and starts anew after anything else.
+        blank = len(text) - len(text.lstrip(SPACE)) if (last or "").endswith(SPACE) else 0
+        fresh = text.find(SPACE, blank)
+        fresh = len(text) if fresh < 0 else fresh
+        state, total = self.run(text[:fresh], self.state((last, tuple(map(tuple, open_starts)))))
+        *whole, end = STRETCH.findall(text, fresh) or [""]
+        total += sum(map(self.stretch, whole))
+        if end:
+            state, tokens = self.run(end)
+            total += tokens
+        return json.dumps(state[None]), total
+
 
 def load(path: str) -> Transducer:
     """The transducer of a vocabulary file, shared by the tasks of a worker."""
@@ -127,3 +146,23 @@ def counter(path: str):
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(tokens, pa.int64())], [*names, "n_tokens"])
 
     return run
+
+
+def mapper(path: str):
+    """Arrow function: where each ``chunk`` leads from its ``entry`` state, and its tokens.
+
+    A chunk without an entry is tried from the state that its ``lead``, the
+    text just before it, ends in when read on its own.
+    """
+
+    def run(batches):
+        through = load(path).through
+        for batch in batches:
+            entries, ends = [], []
+            for lead, chunk, entry in zip(*(batch[c].to_pylist() for c in ("lead", "chunk", "entry")), strict=True):
+                entries.append(entry or through(lead, START)[0])
+                ends.append(through(chunk, entries[-1]))
+            columns = [pa.array(entries, pa.string()), pa.array([e for e, _ in ends], pa.string()), pa.array([n for _, n in ends], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["place"], *columns], ["row", "place", "entry", "exit", "n_tokens"])
+
+    return run
