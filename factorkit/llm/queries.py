@@ -25,10 +25,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the training mix takes from each document, with its source's target."""
     rows = documents(spark, tables_dir).select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
     mixed, targets = mixing.mix(saved(rows, "document-sizes"))
-    sizes = mixed.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("source_size"))
-    goals = spark.createDataFrame(list(targets.items()), "source string, target double")
-    by_source = sizes.join(F.broadcast(goals), sizes.source.eqNullSafe(goals.source)).select(sizes.source, "source_size", "target")
-    return mixed.join(F.broadcast(by_source), F.col("sources")[0].eqNullSafe(by_source.source)).select(
+    by_source = targets.select("source", F.col("size").alias("source_size"), "target")
+    return mixed.join(by_source, F.col("sources")[0].eqNullSafe(by_source.source)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -23,9 +24,41 @@ def test_flow_is_largest_and_cheapest():
     assert sum(x * a[3] for x, a in zip(flow, arcs)) == sum(x * a[3] for x, a in zip(best, arcs))
 
 
-def test_quotas_stop_at_three_times_a_source():
-    assert mixing.quotas({"a": 100, "b": 10, None: 10}) == {"a": 60.0, "b": 30.0, None: 30.0}
-    assert mixing.quotas({}) == {}
+def test_quotas_stop_at_three_times_a_source(spark):
+    def quotas(sizes):
+        rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        return {r.source: r.target for r in mixing.quotas(rows).collect()}
+
+    assert quotas({"a": 100, "b": 10, None: 10}) == {"a": 60.0, "b": 30.0, None: 30.0}
+    assert quotas({}) == {}
+    assert quotas({"b": 0, "a": 0}) == {"a": 0.0, "b": 0.0}
+    # Weights go by the place in the whole table, whichever partition a source is in.
+    assert quotas({f"{i:04}": 600 for i in range(900)}) == {f"{i:04}": 300.0 * (1 + i % 3) for i in range(900)}
+
+
+def test_first_rows_are_the_longest_run_that_fits(spark):
+    r = random.Random(8)
+    rows = [(r.choice("abc"), r.choice([r.getrandbits(62), r.getrandbits(9), 77 << 50]), r.randint(0, 9)) for _ in range(700)]
+    totals = {"a": 0, "b": 411, "c": 10_000, "d": 5}
+    got = mixing.first_rows(
+        spark.createDataFrame(rows, "group_key string, order_hash long, size long"),
+        spark.createDataFrame(list(totals.items()), "group_key string, total long"),
+    ).collect()
+    assert sorted(x.group_key for x in got) == ["a", "b", "c"]
+    for x in got:
+        own = [(h, n) for g, h, n in rows if g == x.group_key]
+        runs = {edge: sum(n for h, n in own if h < edge) for edge in {0, 1 << 62, *(h for h, _ in own)}}
+        assert x.reached == sum(n for h, n in own if h < x.below)
+        assert x.reached == max(n for n in runs.values() if n <= totals[x.group_key])
+
+
+def test_any_number_of_sources_can_be_mixed(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "array(concat('site', id % 20000)) as sources", "1 + id % 7 as size")
+    mixed, targets = mixing.mix(docs)
+    taken = mixed.groupBy(F.col("sources")[0].alias("source")).agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.count("*").alias("n"))
+    off = taken.join(targets, "source").agg(F.sum("n").alias("n"), F.max(F.abs(F.col("taken") - F.col("target"))).alias("most")).first()
+    # A source has three documents here, so that its words can miss the target by one document.
+    assert off.n == 60_000 and off.most <= 7.5
 
 
 def test_mix_meets_targets_with_overlapping_sources(spark):
