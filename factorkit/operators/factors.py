@@ -6,9 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorkit.functions import hashing_kernel
 from factorkit.functions.hashing import seeded_vector
+from factorkit.operators._shipping import ship_by_value
 from factorkit.operators.split import TRAIN_CTE_SQL
 
+ship_by_value(hashing_kernel)
+
 
 def distinct_ids(train: DataFrame, column: str) -> DataFrame:
     """Each value of ``column`` once (a partial aggregation: hot ids collapse map-side)."""
@@ -29,13 +33,10 @@ def attach_seeded_factors(train: DataFrame, seed: int = 42, rank: int = 15) -> D
     Seeded vectors are a pure function of the id, so no join (and no
     shuffle of the ratings) is needed.
     """
-    return train.select(
-        "user_id",
-        "item_id",
-        "rating",
-        "ts",
-        seeded_vector(seed, "'user'", "user_id", rank).alias("user_factors"),
-        seeded_vector(seed, "'item'", "item_id", rank).alias("item_factors"),
+    rows = train.select("user_id", "item_id", "rating", "ts")
+    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return rows.mapInArrow(
+        hashing_kernel.attach_batches(seed, rank), f"{columns}, user_factors array<double>, item_factors array<double>"
     )
 
 

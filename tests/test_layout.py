@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from factorkit.operators import sgd
+from factorkit.functions import hashing_kernel
+from factorkit.functions.hashing import seeded_vector
+from factorkit.functions.hashing_kernel import seeded_vectors
 from factorkit.operators.als import als_blocks
+from factorkit.operators.factors import attach_seeded_factors
 from factorkit.plans import jobs
 
 TABLES = ("ratings", "rating_lines", "rating_updates", "score_requests", "user_vectors", "item_vectors")
@@ -59,3 +63,25 @@ def test_grid_has_a_row_for_every_point_without_test_rows(spark):
     rows = sgd.fold_grid(train, train.limit(0), (2, 3), (0, 1)).collect()
     assert {(r["rank"], r.max_iter) for r in rows} == {(2, 0), (2, 1), (3, 0), (3, 1)}
     assert all(r.rmse is None and r.test_rows == 0 for r in rows)
+
+
+def test_vectors_hashed_together_equal_those_of_the_sql_expression(spark):
+    ids = [0, 7, -3, None, 2**63 - 1]
+    for side in ("user", "item"):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long").select("id", seeded_vector(42, f"'{side}'", "id", 12).alias("v"))
+        want = {r.id: r.v for r in rows.collect()}
+        assert seeded_vectors(42, side, ids, 12).tolist() == [want[i] for i in ids]
+
+
+def test_vectors_are_hashed_once_for_the_ratings_of_an_id(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+    whole = hashing_kernel.seeded_vectors
+
+    def counted(seed, tag, ids, rank):
+        hashed.add(len(ids))
+        return whole(seed, tag, ids, rank)
+
+    monkeypatch.setattr(hashing_kernel, "seeded_vectors", counted)
+    train = spark.range(500).select(F.lit(1).cast("long").alias("user_id"), (F.col("id") % 5).alias("item_id"), F.lit(3.0).alias("rating"), F.col("id").alias("ts"))
+    assert len(attach_seeded_factors(train.coalesce(1), 42, 3).collect()) == 500
+    assert hashed.value == 6
