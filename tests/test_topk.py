@@ -137,3 +137,26 @@ def test_approx_recall_and_exact_ratings(spark, scale):
             assert v == pytest.approx(float(sum(a * b for a, b in zip(uv[r.user_id], iv[i]))), abs=1e-9)
         hits.append(len(set(ids) & set(exact[r.user_id])) / len(exact[r.user_id]))
     assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_positions_equal_a_count_of_all_better_candidates(alike, monkeypatch):
+    rng = np.random.default_rng(5)
+    C, Q = rng.integers(0, 4, (300, 3)) / 7, rng.random((40, 3))
+    if alike:
+        Q[:] = Q[0]
+    ids = rng.permutation(1000)[:300]
+    rows, at = np.repeat(np.arange(40), 2), rng.integers(0, 300, 80)
+    left_out = np.repeat(np.arange(40), 5), rng.integers(0, 1000, 200)
+    S = topk_kernel.scores(Q, C)
+    targets = rows, ids[at], S[rows, at]
+    want = []
+    for row, own, value in zip(*targets):
+        ahead = (S[row] > value) | ((S[row] == value) & (ids < own))
+        want.append((ahead & ~np.isin(ids, left_out[1][left_out[0] == row])).sum())
+    compared = []
+    monkeypatch.setattr(topk_kernel, "_pair_scores", lambda q, c, f=topk_kernel._pair_scores: (compared.append(len(q)), f(q, c))[1])
+    candidates = topk_kernel.Candidates(ids, C, block=64)
+    assert topk_kernel.positions(Q, candidates, targets, left_out).tolist() == want
+    # Only near scores are summed again, and none when the queries are alike.
+    assert (sum(compared) == 0) if alike else (0 < sum(compared) < S.size / 4)
