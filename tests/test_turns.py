@@ -65,3 +65,14 @@ def test_turns_send_vectors_past_the_driver(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(sgd, "_finished", seen)
     sgd.fold_alternating(spark.createDataFrame(_ratings(), SCHEMA), PARAMS, str(tmp_path), rounds=1)
     assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
+
+
+def test_holdout_error_of_the_alternating_fit(spark, monkeypatch, tmp_path):
+    spark.createDataFrame(_ratings(), SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    monkeypatch.setattr(jobs, "FROZEN", sgd.SGDParams(rank=3, max_iter=1))
+    train, test = ([tuple(r) for r in f(spark, str(tmp_path)).select("user_id", "item_id", "rating", "ts").collect()] for f in (jobs._train, jobs._test))
+    vectors = _turns(train, _vectors(sgd.seeded_start(spark.createDataFrame(train, SCHEMA), 42, 3)), 2)
+    errors = [(r - vectors["user", u] @ vectors["item", i]) ** 2 for u, i, r, _ in test if ("user", u) in vectors and ("item", i) in vectors]
+    got = jobs.sgd_alternating_holdout_rmse(spark, str(tmp_path)).first()
+    assert (got.scored_rows, got.test_rows) == (len(errors), len(test))
+    assert got.rmse == pytest.approx(math.sqrt(sum(errors) / len(errors)))
