@@ -67,6 +67,12 @@ def test_turns_send_vectors_past_the_driver(spark, monkeypatch, tmp_path):
     assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
 
 
+def test_seeded_vectors_are_neither_joined_nor_broadcast(spark):
+    train = spark.createDataFrame(_ratings(), SCHEMA)
+    plan = _plan(sgd._stream(train, ("user", "item"), sgd.Seeded(42), 3, 4))
+    assert "Join" not in plan and "Broadcast" not in plan
+
+
 def test_holdout_error_of_the_alternating_fit(spark, monkeypatch, tmp_path):
     spark.createDataFrame(_ratings(), SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
     monkeypatch.setattr(jobs, "FROZEN", sgd.SGDParams(rank=3, max_iter=1))
