@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from factorkit.operators import sgd, turns_kernel
 from factorkit.operators.fold_kernel import direct_fold
@@ -67,6 +68,13 @@ def test_turns_send_vectors_past_the_driver(spark, monkeypatch, tmp_path):
     assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
 
 
+def test_every_block_of_histories_has_a_partition_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(sgd, "EVENTS_PER_BLOCK", 12)
+    packed = sgd.packed_histories(spark.createDataFrame(_ratings(), SCHEMA), "user")
+    blocks = packed.histories.select("block", F.spark_partition_id().alias("partition")).distinct().collect()
+    assert len(blocks) > 12 and len({b.partition for b in blocks}) == len({b.block for b in blocks}) == len(blocks)
+
+
 def test_seeded_vectors_are_neither_joined_nor_broadcast(spark):
     train = spark.createDataFrame(_ratings(), SCHEMA)
     plan = _plan(sgd._stream(train, ("user", "item"), sgd.Seeded(42), 3, 4))
