@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from factorkit.operators import approx_kernel
 from factorkit.operators._shipping import ship_by_value
-from factorkit.operators.topk import _collect_matrix, _vectors, top_k_by_dot
+from factorkit.operators.topk import _collect_matrix, _rows_bytes, _vectors, top_k_by_dot
 from factorkit.session import stored
 
 ship_by_value(approx_kernel)
@@ -73,8 +73,11 @@ def build_index(candidates: DataFrame, rank: int, n: int, seed: int = 42) -> Ind
 
 
 def probes_for(sample: DataFrame, candidates: DataFrame, index: Index, k: int, rank: int, target: float) -> int:
-    """How many clusters the sampled queries must visit to find the share ``target`` of their exact lists."""
-    lists = top_k_by_dot(sample, candidates, k, rank, "qid", "cid", vec_col="v")
+    """How many clusters the sampled queries must visit to find the share ``target`` of their exact lists.
+
+    The sample goes to the candidates, so that no task holds all of these.
+    """
+    lists = top_k_by_dot(sample, candidates, k, rank, "qid", "cid", vec_col="v", broadcast_bytes=_rows_bytes(sample.count(), rank))
     best = lists.select("qid", F.explode("recommendations.cid").alias("cid")).join(index.members, "cid").select("qid", "cluster").toArrow()
     ids, Q = _collect_matrix(sample, "qid", rank)
     if not len(best):

@@ -118,6 +118,20 @@ def test_approx_lists_are_complete_whatever_the_sizes(tables, monkeypatch, n_ite
     assert sum(hits) >= 0.99 * sum(map(len, want.values()))
 
 
+def test_index_is_tuned_without_sending_all_candidates_to_every_task(tables, monkeypatch):
+    _, _, qdf, cdf = tables
+    sent, collect = [], topk._collect_matrix
+
+    def seen(df, *rest):
+        found = collect(df, *rest)
+        sent.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(topk, "_collect_matrix", seen)
+    assert approx.approx_top_k_by_dot(qdf.limit(5), cdf, 5, 4, "user_id", "item_id").count() == 5
+    assert sent and max(sent) <= 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_recall_and_exact_ratings(spark, scale):
     d = data_dir(scale)
