@@ -55,7 +55,8 @@ def test_ratings_without_a_supplied_vector_drop_out_at_any_budget(spark, monkeyp
 def test_solver_blocks_grow_with_the_ratings():
     assert als_blocks(0, 8) == 1
     assert als_blocks(100_000, 8) == 8
-    assert als_blocks(5_000_000_000, 1000) == 5000
+    assert als_blocks(5_000_000_000, 1000) == 1000
+    assert als_blocks(50_000_000_000, 1000) == 5000
 
 
 def test_grid_has_a_row_for_every_point_without_test_rows(spark):
